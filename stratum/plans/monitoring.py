@@ -85,13 +85,15 @@ def future_dates(orders: DataFrame, lines: DataFrame, as_of: dt.date = dt.date(1
     return both.where(F.col("date_value") > F.lit(as_of))
 
 
-REJECT_REASONS = [
-    ("missing_order_key", F.col("l_orderkey").isNull()),
-    ("invalid_quantity", F.col("l_quantity").isNull() | (F.col("l_quantity") <= 0)),
-    ("invalid_price", F.col("l_extendedprice").isNull() | (F.col("l_extendedprice") <= 0)),
-    ("missing_date", F.col("l_shipdate").isNull() | F.col("l_receiptdate").isNull()),
-    ("invalid_ship_sequence", F.col("l_shipdate") > F.col("l_receiptdate")),
-]
+def reject_reasons() -> list[tuple[str, F.Column]]:
+    """Reject reasons in the order they are tested."""
+    return [
+        ("missing_order_key", F.col("l_orderkey").isNull()),
+        ("invalid_quantity", F.col("l_quantity").isNull() | (F.col("l_quantity") <= 0)),
+        ("invalid_price", F.col("l_extendedprice").isNull() | (F.col("l_extendedprice") <= 0)),
+        ("missing_date", F.col("l_shipdate").isNull() | F.col("l_receiptdate").isNull()),
+        ("invalid_ship_sequence", F.col("l_shipdate") > F.col("l_receiptdate")),
+    ]
 
 
 def lineitem_rejects(bronze_lines: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def lineitem_rejects(bronze_lines: DataFrame) -> DataFrame:
     for r in line_filter():
         keep = r if keep is None else keep & r
     reason = None
-    for label, cond in REJECT_REASONS:
+    for label, cond in reject_reasons():
         reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
     return (bronze_lines.where(~F.coalesce(keep, F.lit(False)))
             .select(*LINE_COLUMNS, reason.alias("reject_reason")))
