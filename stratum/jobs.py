@@ -338,17 +338,34 @@ def quality_gold_report(spark: SparkSession, source_dir: str, sources: SourceSet
     return QS.layer_report("gold", _stored(spark, source_dir, sources, GOLD_ORDER))
 
 
-def warehouse_quality_run(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
-                          ctx: RunContext | None = None) -> DataFrame:
-    """Rebuild the warehouse, then run all 158 declared checks over the stored tables."""
+def stored_warehouse(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
+                     ctx: RunContext | None = None, rebuild: bool = False) -> dict[str, DataFrame]:
+    """The 21 stored tables of this data set, as the last full build left them.
+
+    When any table is not stored yet, or with ``rebuild=True``, the whole
+    warehouse is built first (see :func:`warehouse_build`).
+    """
     src, run, wh = _setup(spark, source_dir, sources, ctx)
-    stored = build(ALL_TABLES, src, run, wh)
-    return QS.quality_run(stored)
+    if rebuild or not all(wh.exists(W.layer_of(t), t) for t in ALL_TABLES):
+        return build(ALL_TABLES, src, run, wh)
+    return {t: wh.read(W.layer_of(t), t) for t in ALL_TABLES}
+
+
+def warehouse_quality_run(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
+                          ctx: RunContext | None = None, rebuild: bool = False) -> DataFrame:
+    """Run all 158 declared checks over the stored warehouse tables.
+
+    The checks read what :func:`warehouse_build` stored for this data set; a
+    warehouse not built yet is built first, and ``rebuild=True`` always
+    rebuilds before checking.
+    """
+    return QS.quality_run(stored_warehouse(spark, source_dir, sources, ctx, rebuild))
 
 
-def quality_score_summary(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
-    """Checks run, passed, failed rows and pass score per layer."""
-    return QS.quality_scores(warehouse_quality_run(spark, source_dir, sources))
+def quality_score_summary(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
+                          rebuild: bool = False) -> DataFrame:
+    """Checks run, passed, failed rows and pass score per layer of the stored warehouse."""
+    return QS.quality_scores(warehouse_quality_run(spark, source_dir, sources, rebuild=rebuild))
 
 
 # ----- business rules ---------------------------------------------------------------

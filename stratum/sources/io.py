@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -133,6 +134,15 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, table))
 
+    def exists(self, layer: str, table: str) -> bool:
+        """True when a readable copy of the table is stored. A folder left by a
+        failed write holds no data files and does not count."""
+        try:
+            self.read(layer, table).schema
+        except AnalysisException:
+            return False
+        return True
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterable[str] = (),
                 sort_within: Iterable[str] = (), spark: SparkSession | None = None) -> DataFrame:

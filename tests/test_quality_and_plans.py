@@ -84,3 +84,30 @@ def test_filters_and_columns_reach_the_line_scan(spark):
     scan = [b for b in text.split("\n\n") if "src_lineitem" in b and "Scan parquet" in b][0]
     assert "LessThanOrEqual(l_shipdate,1998-09-02)" in scan
     assert "l_comment" not in scan and "l_shipmode" not in scan
+
+
+def test_quality_run_reads_the_stored_warehouse(spark):
+    ctx = RunContext(scale_label="stored_fixture")
+    src = fixture_sources(spark)
+    jobs.warehouse_build(spark, "unused", sources=src, ctx=ctx).collect()
+    stored = jobs.stored_warehouse(spark, "unused", sources=src, ctx=ctx)
+    # The stored tables are read back, not planned again from the sources.
+    for t, df in stored.items():
+        folder = f"/stored_fixture/{t.split('_', 1)[0]}/{t}/"
+        assert df.inputFiles() and all(folder in f for f in df.inputFiles())
+    from_store = {(r.table_name, r.column_name, r.check_name): r.failures
+                  for r in jobs.warehouse_quality_run(spark, "unused", sources=src, ctx=ctx).collect()}
+    fresh = {(r.table_name, r.column_name, r.check_name): r.failures
+             for r in QS.quality_run(lazy_tables(src, ctx)).collect()}
+    assert len(from_store) == 158 and from_store == fresh
+    rebuilt = jobs.warehouse_quality_run(spark, "unused", sources=src, ctx=ctx, rebuild=True).collect()
+    assert len(rebuilt) == 158
+
+
+def test_missing_stored_table_triggers_a_build(spark):
+    from stratum.sources.io import Warehouse
+    ctx = RunContext(scale_label="never_built_fixture")
+    wh = Warehouse(spark, "never_built_fixture")
+    assert not wh.exists("gold", "gold_monthly_kpis")
+    out = jobs.warehouse_quality_run(spark, "unused", sources=fixture_sources(spark), ctx=ctx).collect()
+    assert len(out) == 158 and wh.exists("gold", "gold_monthly_kpis")
