@@ -26,6 +26,14 @@ GOLD_ORDER = G.GOLD_ORDER
 ALL_TABLES = BRONZE_ORDER + SILVER_ORDER + GOLD_ORDER
 
 
+# Bronze tables that grow with the data. Each is stored in at least as many
+# files as the cluster has cores, so the silver and gold steps that read it
+# run in parallel even when a source arrives as one large file. Region and
+# nation have a size fixed by the domain and are stored as they come.
+SPREAD_ON_LANDING = {"bronze_customer", "bronze_supplier", "bronze_part", "bronze_partsupp", "bronze_orders",
+                     "bronze_lineitem"}
+
+
 def layer_of(table: str) -> str:
     return table.split("_", 1)[0]
 
@@ -108,7 +116,12 @@ def build(tables: list[str], sources: Mapping[str, DataFrame], ctx: RunContext,
         if missing:
             raise ValueError(f"{t} needs {missing} built first")
         df = builders[t](done)
-        done[t] = wh.write(df, layer_of(t), t) if wh is not None else df
+        if wh is None:
+            done[t] = df
+        elif t in SPREAD_ON_LANDING:
+            done[t] = wh.write(df, layer_of(t), t, min_files=wh.spark.sparkContext.defaultParallelism)
+        else:
+            done[t] = wh.write(df, layer_of(t), t)
     return done
 
 

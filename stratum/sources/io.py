@@ -127,9 +127,10 @@ class Warehouse:
         return f"{self.root}/{self.dataset}/{layer}/{table}"
 
     def write(self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = (),
-              sort_within: Iterable[str] = ()) -> DataFrame:
+              sort_within: Iterable[str] = (), min_files: int | None = None) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored rows."""
-        return write_table(df, self.path(layer, table), self.fmt, partition_by, sort_within, self.spark)
+        return write_table(df, self.path(layer, table), self.fmt, partition_by, sort_within, self.spark,
+                           min_files)
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, table))
@@ -145,15 +146,22 @@ class Warehouse:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterable[str] = (),
-                sort_within: Iterable[str] = (), spark: SparkSession | None = None) -> DataFrame:
+                sort_within: Iterable[str] = (), spark: SparkSession | None = None,
+                min_files: int | None = None) -> DataFrame:
     """Fully replace the table at ``path`` with ``df``; return it read back.
 
     With ``partition_by`` the rows are clustered by the partition columns
     first, so each task writes few files; ``sort_within`` orders rows inside
-    each written file.
+    each written file. With ``min_files``, rows that arrive in fewer
+    partitions (a source kept in a handful of large files) are first spread
+    round-robin over that many, so every later reader of the table scans it in
+    parallel; input already split that finely is written as it comes, with no
+    shuffle.
     """
     partition_by, sort_within = list(partition_by), list(sort_within)
     out = df
+    if min_files and not partition_by and df.rdd.getNumPartitions() < min_files:
+        out = out.repartition(min_files)
     if partition_by:
         out = out.repartition(*[F.col(c) for c in partition_by])
     if sort_within:
