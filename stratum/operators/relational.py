@@ -3,8 +3,10 @@
 Each helper is a thin composition of DataFrame calls so that Catalyst sees one
 declarative plan. Joins name no physical strategy except ``broadcast=True``,
 which callers pass only for tables whose size is fixed by the domain (regions
-and nations); every other join is left to adaptive execution, which switches
-to a broadcast at run time when the measured side is small and splits skewed
+and nations), and even then the table is broadcast only after counting that
+it holds at most :data:`BROADCAST_ROW_LIMIT` rows; a larger one is joined
+normally. Every other join is left to adaptive execution, which switches to a
+broadcast at run time when the measured side is small and splits skewed
 partitions otherwise.
 """
 
@@ -50,6 +52,19 @@ def keep_valid(df: DataFrame, *rules: Column) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
+# Most rows a lookup table may hold to be broadcast on request. Regions and
+# nations hold 5 and 25 rows by definition; the bound leaves room for repeated
+# rows while keeping every broadcast copy small.
+BROADCAST_ROW_LIMIT = 10_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` holds at most ``max_rows`` (default :data:`BROADCAST_ROW_LIMIT`)
+    rows; reads at most one row more."""
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
+
 def lookup_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                 cols: Mapping[str, str], matched_as: str | None = None,
                 broadcast: bool = False) -> DataFrame:
@@ -58,13 +73,14 @@ def lookup_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key:
     Adds ``cols`` (output name -> parent column) and, with ``matched_as``, a
     boolean column that is true when a parent row matched. A child row that
     matches k parent rows appears k times; an unmatched one appears once with
-    NULL lookups.
+    NULL lookups. ``broadcast=True`` broadcasts the parent when
+    :func:`fits_broadcast` confirms its size.
     """
     picked = [F.col(parent_key).alias("__lk")] + [F.col(src).alias(out) for out, src in cols.items()]
     if matched_as:
         picked.append(F.lit(True).alias(matched_as))
     right = parent.select(*picked)
-    if broadcast:
+    if broadcast and fits_broadcast(right):
         right = F.broadcast(right)
     joined = child.join(right, child[child_key] == right["__lk"], "left").drop("__lk")
     return joined

@@ -6,8 +6,9 @@ parent rows (a parent key that repeats) appears k times. Quality flags are
 computed before the row filter and are never NULL. Each table ends with the
 bronze lineage columns and ``_silver_created_at``.
 
-Region and nation are fixed-size reference tables and are broadcast. Every
-other lookup grows with the data and is left to adaptive execution.
+Region and nation are fixed-size reference tables and are broadcast once
+their row count is confirmed small. Every other lookup grows with the data
+and is left to adaptive execution.
 """
 
 from __future__ import annotations
