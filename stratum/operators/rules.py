@@ -9,17 +9,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import exceeds_tolerance
 from stratum.operators.relational import anti_join
 
 
+def price_mismatch(col: str = "extended_price", tol: float = 0.01) -> Column:
+    """Price differs from quantity x unit price by more than ``tol``."""
+    return exceeds_tolerance(F.col(col).cast("double"), F.col("quantity").cast("double") * F.col("unit_price"), tol)
+
+
 def line_price_calculation(lines: DataFrame, col: str = "extended_price", tol: float = 0.01) -> DataFrame:
     """Lines whose price differs from quantity x unit price by more than ``tol``."""
-    bad = exceeds_tolerance(F.col(col).cast("double"), F.col("quantity").cast("double") * F.col("unit_price"), tol)
-    return lines.where(bad).select("order_key", "line_number", "extended_price", "quantity", "unit_price")
+    return lines.where(price_mismatch(col, tol)).select("order_key", "line_number", "extended_price", "quantity",
+                                                        "unit_price")
 
 
 def order_total_reconciliation(orders: DataFrame, lines: DataFrame, tol: float = 1.00) -> DataFrame:
@@ -36,21 +41,33 @@ def order_total_reconciliation(orders: DataFrame, lines: DataFrame, tol: float =
         diff.cast("decimal(38,6)").alias("difference"))
 
 
+def shipped_before_order() -> Column:
+    return F.col("ship_date") < F.col("order_date")
+
+
+def received_before_shipped() -> Column:
+    return F.col("receipt_date") < F.col("ship_date")
+
+
+def committed_before_order() -> Column:
+    return F.col("commit_date") < F.col("order_date")
+
+
 def ship_date_logic(lines: DataFrame) -> DataFrame:
     """Lines shipped before their order date."""
-    return lines.where(F.col("ship_date") < F.col("order_date")).select(
+    return lines.where(shipped_before_order()).select(
         "order_key", "line_number", "order_date", "ship_date")
 
 
 def receipt_date_logic(lines: DataFrame) -> DataFrame:
     """Lines received before they shipped."""
-    return lines.where(F.col("receipt_date") < F.col("ship_date")).select(
+    return lines.where(received_before_shipped()).select(
         "order_key", "line_number", "ship_date", "receipt_date")
 
 
 def commit_date_logic(lines: DataFrame) -> DataFrame:
     """Lines whose commit date precedes their order date."""
-    return lines.where(F.col("commit_date") < F.col("order_date")).select(
+    return lines.where(committed_before_order()).select(
         "order_key", "line_number", "order_date", "commit_date")
 
 
@@ -106,18 +123,27 @@ def partsupp_uniqueness(partsupp: DataFrame) -> DataFrame:
             .where(F.col("duplicate_count") > 1))
 
 
+def unreasonable_quantity(col: str = "quantity", lo: float = 0, hi: float = 100) -> Column:
+    """Quantity not above ``lo`` or above ``hi``."""
+    c = F.col(col)
+    return (c <= F.lit(lo)) | (c > F.lit(hi))
+
+
 def quantity_reasonableness(lines: DataFrame, col: str = "quantity", lo: float = 0, hi: float = 100) -> DataFrame:
     """Lines whose quantity is not above ``lo`` or exceeds ``hi``."""
-    c = F.col(col)
-    return lines.where((c <= F.lit(lo)) | (c > F.lit(hi))).select("order_key", "line_number", col)
+    return lines.where(unreasonable_quantity(col, lo, hi)).select("order_key", "line_number", col)
+
+
+def revenue_mismatch(tol: float = 0.01) -> Column:
+    """Stored discounted or final price disagrees with price, discount and tax by more than ``tol``."""
+    e, d, t = F.col("extended_price"), F.col("discount_rate"), F.col("tax_rate")
+    return (exceeds_tolerance(F.col("discounted_price"), e * (F.lit(1) - d), tol)
+            | exceeds_tolerance(F.col("final_price"), F.col("discounted_price") * (F.lit(1) + t), tol))
 
 
 def revenue_consistency(lines: DataFrame, tol: float = 0.01) -> DataFrame:
     """Lines whose stored discounted or final price disagrees with price, discount and tax."""
-    e, d, t = F.col("extended_price"), F.col("discount_rate"), F.col("tax_rate")
-    bad = (exceeds_tolerance(F.col("discounted_price"), e * (F.lit(1) - d), tol)
-           | exceeds_tolerance(F.col("final_price"), F.col("discounted_price") * (F.lit(1) + t), tol))
-    return lines.where(bad).select("order_key", "line_number", "extended_price", "discount_rate", "tax_rate",
+    return lines.where(revenue_mismatch(tol)).select("order_key", "line_number", "extended_price", "discount_rate", "tax_rate",
                                    "discounted_price", "final_price")
 
 
@@ -143,13 +169,38 @@ def business_rules(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def line_rule_predicates() -> dict[str, Column]:
+    """The row-level rules on silver lines as predicates, keyed by check name."""
+    return {
+        "line_price_calculation_check": price_mismatch(),
+        "ship_date_logic_check": shipped_before_order(),
+        "receipt_date_logic_check": received_before_shipped(),
+        "commit_date_logic_check": committed_before_order(),
+        "discount_rate_range_check": _outside("discount_rate", 0, 1),
+        "tax_rate_range_check": _outside("tax_rate", 0, 0.5),
+        "quantity_reasonableness_check": unreasonable_quantity(),
+        "revenue_consistency_check": revenue_mismatch(),
+    }
+
+
 def rule_summary(silver: dict[str, DataFrame]) -> DataFrame:
     """One row per rule: ``check_name``, ``violations``, ``passed``.
 
-    Each rule is counted by its own aggregate; one failing rule never stops the others.
+    The row-level line rules share one scan of the line table (one aggregate of
+    conditional counts); every other rule is counted by its own aggregate. One
+    failing rule never stops the others.
     """
-    parts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-             for name, df in business_rules(silver).items()]
+    preds = line_rule_predicates()
+    names = list(preds)
+    counts = silver["silver_lineitem"].agg(*[F.count_if(p).alias(f"r{i}") for i, p in enumerate(preds.values())])
+    line_counts = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.col(f"r{i}").alias("violations")) for i, n in enumerate(names)
+    ])).alias("r")).select("r.*")
+    parts = [line_counts]
+    for name, df in business_rules(silver).items():
+        if name not in preds:
+            parts.append(df.agg(F.count(F.lit(1)).alias("violations"))
+                         .select(F.lit(name).alias("check_name"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

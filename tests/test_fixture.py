@@ -3,12 +3,17 @@ both grains, growth across a missing month and the business rules."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from stratum.context import RunContext
 from stratum.operators import rules as Q
 from stratum.plans import gold as G
 from stratum.plans.warehouse import lazy_tables
+from stratum.sources.io import SourceSet
+from stratum.sources.schemas import SOURCES
+from tests.conftest import data_dir
 from tests.fixture import fixture_sources
 
 
@@ -109,3 +114,16 @@ def test_rules(tables):
     assert [(r.order_key, float(r.difference)) for r in rec] == [(100, 174055.0)]
     orphans = Q.orphaned_lines(tables["silver_lineitem"], tables["silver_orders"]).collect()
     assert [r.order_key for r in orphans] == [999]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_rule_summary_equals_each_rule_counted_alone(spark, folder):
+    src = SourceSet(spark, data_dir(folder))
+    if not os.path.exists(os.path.join(data_dir(folder), "src_partsupp.parquet")):
+        # Offers are not needed by the line rules; an empty offers table stands in.
+        src = src.with_table("src_partsupp", spark.createDataFrame([], SOURCES["src_partsupp"]))
+    silver = lazy_tables(src, RunContext(), ["silver_lineitem", "silver_partsupp", "silver_customer"])
+    summary = {r.check_name: (r.violations, r.passed) for r in Q.rule_summary(silver).collect()}
+    alone = {name: df.count() for name, df in Q.business_rules(silver).items()}
+    assert set(summary) == set(alone) and len(alone) == 14
+    assert all(summary[n] == (alone[n], alone[n] == 0) for n in alone)
