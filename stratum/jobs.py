@@ -37,7 +37,7 @@ from stratum.plans.warehouse import (
     lazy_tables,
     row_counts,
 )
-from stratum.sources.io import SourceSet, Warehouse, conform, state_root
+from stratum.sources.io import SourceSet, Warehouse, conform, spread, state_root
 from stratum.sources.schemas import CHANGE_FEED, LINE_COLUMNS, LINEITEM_CHANGES, SOURCES
 from stratum.streaming.lines import ingest_lines, run_ship_month_revenue
 
@@ -193,7 +193,13 @@ def gold_layer_build(spark: SparkSession, source_dir: str, sources: SourceSet |
                      ctx: RunContext | None = None) -> DataFrame:
     """Store silver, then the five marts from the stored silver; report each mart's rows."""
     src, run, wh = _setup(spark, source_dir, sources, ctx)
-    stored = build(SILVER_ORDER + GOLD_ORDER, src, run, wh, given=lazy_tables(src, run, BRONZE_ORDER))
+    cores = spark.sparkContext.defaultParallelism
+    # Bronze stays a plan over the sources; the large ones are spread over the
+    # cores as a stored bronze table would be, so the stored silver tables and
+    # the marts that read them are not limited to the sources' split count.
+    bronze = {t: spread(df, cores) if t in W.SPREAD_ON_LANDING else df
+              for t, df in lazy_tables(src, run, BRONZE_ORDER).items()}
+    stored = build(SILVER_ORDER + GOLD_ORDER, src, run, wh, given=bronze)
     return row_counts(stored, GOLD_ORDER)
 
 
@@ -317,25 +323,18 @@ def quality_bronze_report(spark: SparkSession, source_dir: str, sources: SourceS
     return QS.layer_report("bronze", _lazy(spark, source_dir, sources, BRONZE_ORDER))
 
 
-def _stored(spark, source_dir, sources, tables, ctx=None):
-    src, run, wh = _setup(spark, source_dir, sources, ctx)
-    need = set()
-    for t in tables:
-        need.update(ancestors(t))
-    order = [t for t in ALL_TABLES if t in need]
-    # Bronze stays a plan over the sources; silver and gold are stored once and re-read.
-    lazy_bronze = lazy_tables(src, run, [t for t in order if t.startswith("bronze_")] or BRONZE_ORDER)
-    return build([t for t in order if not t.startswith("bronze_")], src, run, wh, given=lazy_bronze)
-
-
 def quality_silver_report(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
-    """The 61 declared silver checks over freshly stored silver tables."""
-    return QS.layer_report("silver", _stored(spark, source_dir, sources, SILVER_ORDER))
+    """The 61 declared silver checks over the silver tables of the raw sources.
+
+    All checks run as one query, so the lookups and shuffles they share are
+    computed once and no intermediate table is written.
+    """
+    return QS.layer_report("silver", _lazy(spark, source_dir, sources, SILVER_ORDER))
 
 
 def quality_gold_report(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
-    """The 51 declared gold checks over freshly stored gold tables."""
-    return QS.layer_report("gold", _stored(spark, source_dir, sources, GOLD_ORDER))
+    """The 51 declared gold checks over the marts of the raw sources, run as one query."""
+    return QS.layer_report("gold", _lazy(spark, source_dir, sources, GOLD_ORDER))
 
 
 def stored_warehouse(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
@@ -412,8 +411,8 @@ revenue_consistency_check = _rule("revenue_consistency_check",
 
 
 def business_rule_checks(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
-    """Violation counts of the fourteen business rules over freshly stored silver tables."""
-    return Q.rule_summary(_stored(spark, source_dir, sources, SILVER_ORDER))
+    """Violation counts of the fourteen business rules over the silver tables, run as one query."""
+    return Q.rule_summary(_lazy(spark, source_dir, sources, SILVER_ORDER))
 
 
 def phone_format_check(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:

@@ -145,6 +145,15 @@ class Warehouse:
         return True
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` spread round-robin over ``min_partitions`` when it is read in fewer
+    splits, else unchanged (no shuffle). Meant for scans of stored or raw
+    tables, whose split count is known without running anything."""
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterable[str] = (),
                 sort_within: Iterable[str] = (), spark: SparkSession | None = None,
                 min_files: int | None = None) -> DataFrame:
@@ -159,9 +168,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: It
     shuffle.
     """
     partition_by, sort_within = list(partition_by), list(sort_within)
-    out = df
-    if min_files and not partition_by and df.rdd.getNumPartitions() < min_files:
-        out = out.repartition(min_files)
+    out = spread(df, min_files) if min_files and not partition_by else df
     if partition_by:
         out = out.repartition(*[F.col(c) for c in partition_by])
     if sort_within:
