@@ -4,10 +4,11 @@ A window of words is repeated if the same words start anywhere else, in the
 same document or in another. The search has two steps, so that only windows
 near a match are compared in full:
 
-1. Every document is cut into blocks of fixed length, without overlap, which
-   serve as anchors. Each run of as many words, at any place, is looked up
-   among them. A window holds at least one whole block wherever it lies, so of
-   two equal windows each finds a block of the other.
+1. Every document is cut into blocks of a third of a window, without overlap,
+   which serve as anchors. A rolling window of that length looks for them. Of
+   two equal windows each holds two neighbouring blocks of the other, wherever
+   it lies. So it is enough to look from every other stretch of a block's
+   length: from one of the two places the block there is found.
 2. Matches are extended: every window that holds a matched run is compared
    with all such windows. Words of repeated windows go.
 
@@ -72,7 +73,7 @@ def _requests(hashes: np.ndarray, places: np.ndarray, anchors: np.ndarray, keys:
     counts = np.diff(groups, append=len(hashes))
     again = np.repeat(counts > 1, counts)
     if again.any():
-        here = np.sort(places[again])
+        here = np.sort(places[again & (places < _NO_PLACE)])
         yield int(hashes[0] % np.uint64(parts)), True, None, _planes(here, 4), None, *owners(here)
     # One entry speaks for all equal ones; those need no answer, which _NO_PLACE says.
     anchors = np.logical_or.reduceat(anchors, groups)
@@ -80,12 +81,12 @@ def _requests(hashes: np.ndarray, places: np.ndarray, anchors: np.ndarray, keys:
     bounds = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
     for part, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
         if a < b:
-            asking = places[a:b][counts[a:b] == 1]
+            asking = places[a:b][places[a:b] < _NO_PLACE]
             yield part, False, _planes(hashes[a:b] >> np.uint64(64 - 8 * size), size), _plain(places[a:b]), np.packbits(anchors[a:b]).tobytes(), *owners(asking)
 
 
-def _answers(size: int) -> Callable[[pa.Table], pa.Table]:
-    """For each asking entry with an equal anchor elsewhere, its document and place there."""
+def _answers(size: int, parts: int) -> Callable[[pa.Table], pa.Table]:
+    """For each asking entry with an equal anchor elsewhere, its document and place there, packed by where the documents are gathered."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -101,21 +102,31 @@ def _answers(size: int) -> Callable[[pa.Table], pa.Table]:
             for r, hit in zip(asked, np.split(others, ends), strict=True):
                 places = _numbers(r["places"])
                 found.append(np.sort(places[hit & (places < _NO_PLACE)]))
-        keys, places, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        keys, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for r, at in zip(rows, found, strict=True):
             if len(at):
                 begins = np.frombuffer(r["begins"], "<i4")
-                owner, count = np.unique(np.searchsorted(begins, at, "right") - 1, return_counts=True)
+                owner = np.searchsorted(begins, at, "right") - 1
                 keys.append(np.frombuffer(r["keys"], np.int64)[owner])
-                places.append(at - np.repeat(begins[owner], count))
-                sizes.append(count)
-        bounds = np.append(0, np.cumsum(np.concatenate(sizes)))
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(places), pa.int32()))
-        return pa.table({"key": pa.array(np.concatenate(keys)), "places": lists})
+                places.append(at - begins[owner])
+        all_keys, all_places = np.concatenate(keys), np.concatenate(places).astype("<i4")
+        homes = all_keys % parts
+        order = np.lexsort((all_places, all_keys, homes))
+        bounds = np.searchsorted(homes[order], np.arange(parts + 1))
+        out = [(home, all_keys[order[a:b]].tobytes(), all_places[order[a:b]].tobytes()) for home, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if a < b]
+        return pa.table({n: pa.array([x[i] for x in out], t) for i, (n, t) in enumerate((("home", pa.int32()), ("keys", pa.binary()), ("places", pa.binary())))})
 
     return run
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each document with matches, from the packed answers of all ranges."""
+    keys, places = (np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in (("keys", np.int64), ("places", "<i4")))
+    order = np.argsort(keys, kind="stable")
+    own, first = np.unique(keys[order], return_index=True)
+    return pa.table({"key": pa.array(own), "matches": pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), pa.array(places[order], pa.int32()))})
+
+
 def _ask(rows: DataFrame, parts: int, size: int, runs: Callable[[Words, list], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """Send the runs that ``runs`` picks (hashes, places, whether anchors) to their ranges, and gather the matches of each document."""
 
@@ -131,8 +142,8 @@ def _ask(rows: DataFrame, parts: int, size: int, runs: Callable[[Words, list], t
                     out = list(_requests(hashes, places, anchors, keys, words.first[:-1], parts, size))
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int32(), pa.bool_(), *[pa.binary()] * 5), strict=True)], names=["part", "answered", "hashes", "places", "anchors", "keys", "begins"])
 
-    matches = rows.mapInArrow(send, _REQUEST).groupBy("part").applyInArrow(_answers(size), "key long, places array<int>")
-    return matches.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("matches"))
+    answers = rows.mapInArrow(send, _REQUEST).groupBy("part").applyInArrow(_answers(size, parts), "home int, keys binary, places binary")
+    return answers.groupBy("home").applyInArrow(_by_document, "key long, matches array<int>")
 
 
 def _marked(known: pa.Array, words: Words) -> np.ndarray:
@@ -158,24 +169,27 @@ def _near(marks: np.ndarray, before: int, after: int) -> np.ndarray:
 
 def without_repeats(docs: DataFrame, window: int = 35, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents with ``n_words``, ``n_removed`` and ``kept_text``, the words that stay, joined by one space. Columns of these names are replaced."""
-    block = (window + 1) // 2
-    parts = 4 * partitions(docs.sparkSession)
+    block = (window + 1) // 3
+    parts = partitions(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     # Rows with one id and one text have the same repeats, so they can share a key.
-    rows = docs.select(F.xxhash64(id, text).alias("key"), F.col(text).alias("text"), F.struct(*(c for c in others if c != text), F.lit(0)).alias("row"))
+    rows = docs.select(F.xxhash64(id, text).alias("key"), F.col(text).alias("text"), F.struct(*(c for c in others if c != text), F.lit(0).alias("none")).alias("row"))
 
     def anchored(words: Words, _: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = _within(words, block)
         from_start = places - np.repeat(words.first[:-1], np.diff(words.first))[places]
-        return rolling(words.hashes(), block)[places], places, from_start % block == 0
+        anchors, asking = from_start % block == 0, from_start // block % 2 == 0
+        sent = anchors | asking
+        return rolling(words.hashes(), block)[places[sent]], np.where(asking, places, _NO_PLACE)[sent], anchors[sent]
 
     def extended(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = _within(words, window)
         places = places[_near(_marked(known, words), 0, window - block)[places]]
         return rolling(words.hashes(), window)[places], places, np.ones(len(places), bool)
 
+    # Both joins take the same columns, so that Spark moves the texts once.
     matched = _ask(rows.select("key", "text"), parts, _ANCHOR_BYTES, anchored)
-    repeated = _ask(rows.join(matched, "key").select("key", "text", "matches"), parts, _WINDOW_BYTES, extended)
+    repeated = _ask(rows.join(matched, "key"), parts, _WINDOW_BYTES, extended)
     schema = with_fields(rows, ["row", "text"], "n_words long, n_removed long, kept_text string")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ the same dart with a probability of their weighted Jaccard similarity, and a
 signature takes time for the elements and the darts, not for their product.
 
 Signatures are cut into bands. In each bucket of documents with an equal band,
-two members are compared with all others, never all with all. Linked documents
+two members are drawn for the others to meet, never all with all. Linked documents
 become one group, other members are drawn, and so on until no bucket with
 members of different groups yields a link. Signatures decide clear cases. The
 words themselves decide the rest.
@@ -88,7 +88,7 @@ def signatures(docs: DataFrame, coordinates: int = COORDINATES) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The smallest node that each node of an edge list (``a``, ``b``) is connected with, as ``node`` and ``label``.
+    """The groups of an edge list (``a``, ``b``): each node but the smallest of its group as ``node``, and that smallest one as ``label``.
 
     Each round hangs all larger neighbours of a node, and then all smaller
     ones, on the smallest, until all nodes hang on the smallest of their group.
@@ -98,17 +98,16 @@ def components(edges: DataFrame) -> DataFrame:
         return rows.groupBy("a").agg(F.min("b").alias("low"))
 
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
+        large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         lows = large.join(smallest(large), "a")
-        small = lows.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lows.select("a", F.col("low").alias("b")))
-        edges = checkpointed(small.distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
-        state = now
+        hung = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+        edges = checkpointed(lows.select(F.explode(hung).alias("e")).select("e.*").where("a != b").distinct())
+        # Done when no node hangs on two, or on one that hangs itself.
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(2).alias("weight")), F.struct(F.col("b").alias("node"), F.lit(0).alias("weight")))).alias("e"))
+        if ends.groupBy("e.node").agg(F.sum("e.weight").alias("hangs"), F.min("e.weight").alias("holds")).where("hangs > 2 or hangs = 2 and holds = 0").isEmpty():
+            return edges.withColumnsRenamed({"a": "node", "b": "label"})
 
 
 @F.pandas_udf(DoubleType())
@@ -132,18 +131,34 @@ def _with_both(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
     return pairs.join(values.select(F.col("node").alias("a"), F.col(value).alias("x")), "a").join(values.select(F.col("node").alias("b"), F.col(value).alias("y")), "b")
 
 
+def _labelled(rows: DataFrame, labels: DataFrame | None, node: str, label: str) -> DataFrame:
+    """Add the group of a column's nodes; a node that no link has reached is its own."""
+    if labels is None:
+        return rows.withColumn(label, F.col(node))
+    known = labels.select(F.col("node").alias(node), F.col("label").alias("known"))
+    return rows.join(known, node, "left").withColumn(label, F.coalesce("known", node)).drop("known")
+
+
 def _drawn(members: DataFrame, round_: int) -> DataFrame:
-    """In each bucket with several groups, pairs of a member with one of two that are drawn anew in each round."""
-    draw: Column = F.struct(F.xxhash64(F.lit(round_), "node").alias("order"), "node", "label")
-    drawn = members.groupBy("bucket").agg(F.min(draw).alias("one"), F.max(draw).alias("two"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    near = members.join(drawn, "bucket").select("node", "label", F.explode(F.array("one", "two")).alias("other")).where("label != other.label")
-    return near.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
+    """For each member of a bucket with several groups, up to two pairs with others, at any size of the groups.
+
+    Two members of each bucket are drawn, anew in each round. Of those in all
+    its buckets, a member meets the one that shares most buckets, which is
+    likely the most similar, and one by chance.
+    """
+    draws = [F.min(F.struct(F.xxhash64(F.lit(2 * round_ + i), "node").alias("order"), "node", "label")) for i in range(2)]
+    drawn = members.groupBy("bucket").agg(F.array(*draws).alias("drawn"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket", "drawn")
+    met = members.join(drawn, "bucket").select("node", "label", F.explode(F.array_distinct("drawn")).alias("other")).where("label != other.label")
+    shared = met.groupBy("node", F.col("other.node").alias("other")).count()
+    chosen = shared.groupBy("node").agg(F.array(F.max(F.struct("count", "other"))["other"], F.min(F.struct(F.xxhash64(F.lit(round_), "other"), "other"))["other"]).alias("others"))
+    near = chosen.select("node", F.explode("others").alias("other"))
+    return near.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates: int = COORDINATES, rows: int = ROWS) -> DataFrame:
-    """Per document ``doc_id``, ``node`` (a hash of its text) and ``class_id``, the smallest doc_id of its group; rows with a null id come last in a group."""
+    """Per document ``doc_id``, ``node`` (a hash of its text), ``class_id``, the smallest doc_id of its group, and ``bare`` if it has no words."""
     signed = checkpointed(signatures(docs, coordinates))
-    nodes = signed.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature"))
+    nodes = checkpointed(signed.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature")))
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", 2 * i + 1, 2 * rows)) for i in range(0, coordinates, rows)))
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
@@ -151,36 +166,24 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates:
     # Four standard errors of the agreement on either side of the threshold.
     margin = 4 * (threshold * (1 - threshold) / coordinates) ** 0.5
 
-    links, unsure, labels, round_ = None, None, None, 0
+    labels, unsure, round_ = None, None, 0
     while True:
-        if labels is None:
-            members = buckets.withColumn("label", F.col("node"))
-        else:
-            members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        found = checkpointed(_with_both(_drawn(members, round_), nodes, "signature").select("a", "b", _agreement("x", "y").alias("near")).where(F.col("near") >= threshold - margin))
-        sure = found.where(F.col("near") >= threshold + margin).select("a", "b")
+        pairs = _drawn(_labelled(buckets, labels, "node", "label"), round_)
+        found = checkpointed(_with_both(pairs, nodes, "signature").select("a", "b", _agreement("x", "y").alias("near")).where(F.col("near") >= threshold - margin))
         doubtful = found.where(F.col("near") < threshold + margin).select("a", "b")
         unsure = doubtful if unsure is None else unsure.union(doubtful)
-        round_ += 1
+        sure = found.where(F.col("near") >= threshold + margin).select("a", "b")
         if sure.isEmpty():
             break
-        links = sure if links is None else links.union(sure)
-        labels = components(links)
-        links = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-    if labels is not None:
-        named = _with_both(unsure.distinct(), labels.unionByName(unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(labels, "node", "anti").withColumn("label", F.col("node"))), "label")
-        unsure = named.where("x != y").select("a", "b")
-    unsure = checkpointed(unsure.distinct())
+        labels, round_ = components(sure if labels is None else sure.union(labels)), round_ + 1
+    apart = _labelled(_labelled(unsure.distinct(), labels, "a", "x"), labels, "b", "y").where("x != y").select("a", "b")
+    unsure = checkpointed(apart)
     if not unsure.isEmpty():
         ends = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         texts = docs.select(F.xxhash64("text").alias("node"), "text").join(ends, "node", "semi").groupBy("node").agg(F.first("text").alias("text"))
         exact = _with_both(unsure, texts, "text").where(_similarity("x", "y") >= threshold).select("a", "b")
-        labels = components(exact if links is None else links.union(exact))
-    own = signed.select("doc_id", "node", F.col("signature").isNull().alias("bare"))
-    if labels is None:
-        named = own.withColumn("label", F.col("node"))
-    else:
-        named = own.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        labels = components(exact if labels is None else exact.union(labels))
+    named = _labelled(signed.select("doc_id", "node", F.col("signature").isNull().alias("bare")), labels, "node", "label")
     lowest = named.where("not bare").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "label", "left").select("doc_id", "node", F.when(F.col("bare"), F.col("doc_id")).otherwise(F.col("lowest")).alias("class_id"), "bare")
 
