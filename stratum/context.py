@@ -7,9 +7,9 @@ from dataclasses import dataclass, field, replace
 
 
 def _now() -> dt.datetime:
-    # One load time per run, without time zone and at microsecond precision,
-    # so every row written by the run carries the same value.
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # One load time per run, so every row written by the run carries the same
+    # value. It keeps its time zone: Spark reads a time without one as local.
+    return dt.datetime.now(dt.timezone.utc)
 
 
 @dataclass(frozen=True)

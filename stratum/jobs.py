@@ -46,7 +46,7 @@ def _setup(spark: SparkSession, source_dir: str, sources: SourceSet | None = Non
            ctx: RunContext | None = None) -> tuple[SourceSet, RunContext, Warehouse]:
     src = sources or SourceSet(spark, source_dir)
     run = ctx or RunContext(scale_label=src.scale_label)
-    return src, run, Warehouse(spark, run.scale_label)
+    return src, run, Warehouse(spark, src.dataset)
 
 
 def _lazy(spark, source_dir, sources, tables, ctx=None, grain="joined"):
@@ -164,7 +164,7 @@ def partitioned_lineitem_export(spark: SparkSession, source_dir: str, sources: S
     src, run, wh = _setup(spark, source_dir, sources, ctx)
     lines = lazy_tables(src, run, ["silver_lineitem"])["silver_lineitem"]
     stored = wh.write(lines, "export", "silver_lineitem_by_year", partition_by=["order_year"],
-                      sort_within=["order_date"])
+                      sort_within=["order_date", "order_key"])
     return (stored.groupBy(F.col("order_year").cast("int").alias("order_year"))
             .agg(F.count(F.lit(1)).alias("row_count")))
 
@@ -438,7 +438,8 @@ def read_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lineitem_change_compaction(spark: SparkSession, source_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """The change in force per (order, line number)."""
-    return compact_changes(changes if changes is not None else read_changes(spark, source_dir))
+    compacted = compact_changes(changes if changes is not None else read_changes(spark, source_dir))
+    return compacted.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
 def incremental_lineitem_merge(spark: SparkSession, source_dir: str, max_batches: int | None = None,
@@ -451,7 +452,7 @@ def incremental_lineitem_merge(spark: SparkSession, source_dir: str, max_batches
     resumes and never reapplies a batch.
     """
     src, run, _ = _setup(spark, source_dir, sources)
-    folder = state or f"{state_root(spark)}/lineitem_merge/{run.scale_label}"
+    folder = state or f"{state_root(spark)}/lineitem_merge/{src.dataset}"
     merge = BatchMerge(spark, f"{folder}/table", f"{folder}/applied_batches")
     feed = changes if changes is not None else read_changes(spark, source_dir)
     return merge.run(src["src_lineitem"], feed, max_batches).select(*LINE_COLUMNS)
@@ -463,8 +464,8 @@ def lineitem_stream_ingest(spark: SparkSession, source_dir: str, files: str | No
                            state: str | None = None, ctx: RunContext | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw line files into the bronze line table; return the table."""
-    _, run, _ = _setup(spark, source_dir, None, ctx)
-    folder = state or f"{state_root(spark)}/streams/{run.scale_label}/lineitem_ingest"
+    src, run, _ = _setup(spark, source_dir, None, ctx)
+    folder = state or f"{state_root(spark)}/streams/{src.dataset}/lineitem_ingest"
     path = files or f"{source_dir.rstrip('/')}/src_lineitem*.parquet"
     return ingest_lines(spark, path, f"{folder}/table", f"{folder}/checkpoint", run, max_files_per_trigger)
 
@@ -472,7 +473,7 @@ def lineitem_stream_ingest(spark: SparkSession, source_dir: str, files: str | No
 def streaming_ship_month_revenue(spark: SparkSession, source_dir: str, files: str | None = None,
                                  state: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running ship-month revenue over the raw line files; return the table in force."""
-    _, run, _ = _setup(spark, source_dir, None)
-    folder = state or f"{state_root(spark)}/streams/{run.scale_label}/ship_month_revenue"
+    src, _, _ = _setup(spark, source_dir, None)
+    folder = state or f"{state_root(spark)}/streams/{src.dataset}/ship_month_revenue"
     path = files or f"{source_dir.rstrip('/')}/src_lineitem*.parquet"
     return run_ship_month_revenue(spark, path, f"{folder}/table", f"{folder}/checkpoint", max_files_per_trigger)

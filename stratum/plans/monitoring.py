@@ -51,7 +51,7 @@ def source_volume_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     return _union([volume_profile(sources[t], t) for t in SOURCES])
 
 
-PHONE_PATTERN = r"^[0-9]{2}-[0-9]{3}-[0-9]{3}-[0-9]{4}$"
+PHONE_PATTERN = r"\A[0-9]{2}-[0-9]{3}-[0-9]{3}-[0-9]{4}\z"
 
 
 def phone_format(customer: DataFrame, supplier: DataFrame, pattern: str = PHONE_PATTERN) -> DataFrame:

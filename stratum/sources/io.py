@@ -9,6 +9,9 @@ layer and table, and every write is a full overwrite.
 from __future__ import annotations
 
 import os
+import time
+import uuid
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -94,6 +97,11 @@ class SourceSet(Mapping):
     def scale_label(self) -> str:
         return os.path.basename(self.location.rstrip("/")) or "data"
 
+    @property
+    def dataset(self) -> str:
+        """Names this data set's stored tables and progress; two folders with the same last name differ."""
+        return f"{self.scale_label}-{zlib.crc32(self.location.rstrip('/').encode()):08x}"
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of stored tables: ``stratum.warehouse.dir`` if set, else a
@@ -115,7 +123,12 @@ def state_root(spark: SparkSession) -> str:
 
 
 class Warehouse:
-    """Stored tables of one data set: ``<root>/<dataset>/<layer>/<table>``."""
+    """Stored tables of one data set: ``<root>/<dataset>/<layer>/<table>``.
+
+    Every write goes to a new version folder, and a log names the complete
+    versions. Readers of an older version keep their files, and a failed write
+    leaves the table as it was. Old versions stay until their owner removes them.
+    """
 
     def __init__(self, spark: SparkSession, dataset: str, root: str | None = None, fmt: str = "parquet"):
         self.spark = spark
@@ -129,20 +142,29 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = (),
               sort_within: Iterable[str] = (), min_files: int | None = None) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored rows."""
-        return write_table(df, self.path(layer, table), self.fmt, partition_by, sort_within, self.spark,
-                           min_files)
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        folder = self.path(layer, table)
+        rows = write_table(df, f"{folder}/{version}", self.fmt, partition_by, sort_within, self.spark, min_files)
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{folder}/log")
+        return rows
+
+    def version(self, layer: str, table: str) -> str | None:
+        """The last complete version of a table, if there is one."""
+        try:
+            log = self.spark.read.schema("version string").parquet(f"{self.path(layer, table)}/log")
+        except AnalysisException:
+            return None
+        return log.agg(F.max("version")).first()[0]
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+        version = self.version(layer, table)
+        if version is None:
+            raise FileNotFoundError(f"{self.path(layer, table)} holds no complete version")
+        return self.spark.read.format(self.fmt).load(f"{self.path(layer, table)}/{version}")
 
     def exists(self, layer: str, table: str) -> bool:
-        """True when a readable copy of the table is stored. A folder left by a
-        failed write holds no data files and does not count."""
-        try:
-            self.read(layer, table).schema
-        except AnalysisException:
-            return False
-        return True
+        """True when a complete version of the table is stored."""
+        return self.version(layer, table) is not None
 
 
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
@@ -159,9 +181,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: It
                 min_files: int | None = None) -> DataFrame:
     """Fully replace the table at ``path`` with ``df``; return it read back.
 
-    With ``partition_by`` the rows are clustered by the partition columns
-    first, so each task writes few files; ``sort_within`` orders rows inside
-    each written file. With ``min_files``, rows that arrive in fewer
+    With ``partition_by`` the rows are range-partitioned by the partition
+    columns and then by ``sort_within``, so each task writes few files and a
+    large partition is shared by several tasks; ``sort_within`` orders rows
+    inside each written file. With ``min_files``, rows that arrive in fewer
     partitions (a source kept in a handful of large files) are first spread
     round-robin over that many, so every later reader of the table scans it in
     parallel; input already split that finely is written as it comes, with no
@@ -170,7 +193,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: It
     partition_by, sort_within = list(partition_by), list(sort_within)
     out = spread(df, min_files) if min_files and not partition_by else df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.repartitionByRange(*[F.col(c) for c in partition_by + sort_within])
     if sort_within:
         out = out.sortWithinPartitions(*(partition_by + sort_within))
     writer = out.write.mode("overwrite").format(fmt)
