@@ -16,8 +16,6 @@ lists as many of its smallest ids as a result can show.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -134,7 +132,7 @@ def build_index(rows: DataFrame, k: int, shard_rows: int) -> DataFrame:
     return checkpointed(dealt.groupBy("shard").applyInArrow(build, "shard int, start int, size int, graph binary, vectors binary, ids binary, known binary"))
 
 
-def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int = 16_384, beam: int = BEAM) -> DataFrame:
+def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int = 16_384, query_rows: int = 2048, beam: int = BEAM) -> DataFrame:
     """For each row that meets ``queries``, the ``k`` nearest other rows: query_id, rank, vec_id, score."""
     rows = embeddings.select("vec_id", "embedding").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     common = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -142,27 +140,30 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int
     index = build_index(rows, k, shard_rows)
     shards = [r.shard for r in index.select("shard").collect()]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                asked = np.array([q["embedding"] for q in row["block"]], np.float32)
-                names = np.array([q["vec_id"] for q in row["block"]], np.int64)
-                vectors = np.frombuffer(row["vectors"], np.float32).reshape(row["size"], -1)
-                graph = np.frombuffer(row["graph"], np.int32).reshape(row["size"], -1)
-                ids, known = (np.frombuffer(row[n], t).reshape(row["size"], -1) for n, t in (("ids", np.int64), ("known", bool)))
-                for at in range(0, len(asked), _BLOCK):
-                    part, own = asked[at : at + _BLOCK], names[at : at + _BLOCK]
-                    best, _ = beam_search(graph, vectors, row["start"], part, max(beam, k + 1))
-                    scores = (vectors[best].astype(np.float64) * part[:, None].astype(np.float64)).sum(2)
-                    valid = (known[best] & (best >= 0)[:, :, None] & (ids[best] != own[:, None, None])).reshape(len(part), -1)
-                    found, scores = ids[best].reshape(len(part), -1), np.repeat(scores, k + 1, 1)
-                    order = np.lexsort((found, np.where(valid, -scores, np.inf)))[:, :k]
-                    chosen = np.take_along_axis(valid, order, 1)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, chosen.sum(1))), pa.array(np.take_along_axis(found, order, 1)[chosen]), pa.array(np.take_along_axis(scores, order, 1)[chosen])], names=["query_id", "vec_id", "score"])
-
-    blocks = rows.where(queries).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(partitions(rows.sparkSession))))
-    blocks = blocks.groupBy("part", F.pmod(F.xxhash64(F.lit(9), "vec_id"), F.lit(4)).alias("quarter")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block"))
-    asked = blocks.withColumn("shard", F.explode(F.array(*map(F.lit, shards)) if shards else F.array().cast("array<int>"))).select("shard", "block")
-    found = asked.join(index, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
+    def search(queries_: pa.Table, shard: pa.Table) -> pa.Table:
+        names, out = queries_["vec_id"].to_numpy(), []
+        for row in shard.to_pylist() if len(names) else []:
+            asked = np.array(queries_["embedding"].to_pylist(), np.float32)
+            vectors = np.frombuffer(row["vectors"], np.float32).reshape(row["size"], -1)
+            graph = np.frombuffer(row["graph"], np.int32).reshape(row["size"], -1)
+            ids, known = (np.frombuffer(row[n], t).reshape(row["size"], -1) for n, t in (("ids", np.int64), ("known", bool)))
+            for at in range(0, len(asked), _BLOCK):
+                part, own = asked[at : at + _BLOCK], names[at : at + _BLOCK]
+                best, _ = beam_search(graph, vectors, row["start"], part, max(beam, k + 1))
+                scores = (vectors[best].astype(np.float64) * part[:, None].astype(np.float64)).sum(2)
+                valid = (known[best] & (best >= 0)[:, :, None] & (ids[best] != own[:, None, None])).reshape(len(part), -1)
+                found, scores = ids[best].reshape(len(part), -1), np.repeat(scores, k + 1, 1)
+                order = np.lexsort((found, np.where(valid, -scores, np.inf)))[:, :k]
+                chosen = np.take_along_axis(valid, order, 1)
+                out.append((np.repeat(own, chosen.sum(1)), np.take_along_axis(found, order, 1)[chosen], np.take_along_axis(scores, order, 1)[chosen]))
+        columns = [np.concatenate(x) for x in zip(*out, strict=True)] or [np.empty(0, t) for t in (np.int64, np.int64, np.float64)]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+
+    # A task holds one shard's graph and one block of queries.
+    chosen = rows.where(queries)
+    blocks = max(1, -(-chosen.count() // query_rows))
+    asked = chosen.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "embedding", F.explode(F.array(*map(F.lit, shards)).cast("array<int>")).alias("shard"))
+    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = asked.groupBy("shard", "block").cogroup(graphs.groupBy("shard", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
