@@ -46,7 +46,7 @@ def _setup(spark: SparkSession, source_dir: str, sources: SourceSet | None = Non
            ctx: RunContext | None = None) -> tuple[SourceSet, RunContext, Warehouse]:
     src = sources or SourceSet(spark, source_dir)
     run = ctx or RunContext(scale_label=src.scale_label)
-    return src, run, Warehouse(spark, src.dataset)
+    return src, run, Warehouse(spark, src.dataset_named(run.scale_label))
 
 
 def _lazy(spark, source_dir, sources, tables, ctx=None, grain="joined"):

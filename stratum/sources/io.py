@@ -97,10 +97,13 @@ class SourceSet(Mapping):
     def scale_label(self) -> str:
         return os.path.basename(self.location.rstrip("/")) or "data"
 
+    def dataset_named(self, label: str) -> str:
+        """Names the stored tables of this data set under a label; two folders with the same last name differ."""
+        return f"{label}-{zlib.crc32(self.location.rstrip('/').encode()):08x}"
+
     @property
     def dataset(self) -> str:
-        """Names this data set's stored tables and progress; two folders with the same last name differ."""
-        return f"{self.scale_label}-{zlib.crc32(self.location.rstrip('/').encode()):08x}"
+        return self.dataset_named(self.scale_label)
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -93,7 +93,7 @@ def test_quality_run_reads_the_stored_warehouse(spark):
     stored = jobs.stored_warehouse(spark, "unused", sources=src, ctx=ctx)
     # The stored tables are read back, not planned again from the sources.
     for t, df in stored.items():
-        folder = f"/stored_fixture/{t.split('_', 1)[0]}/{t}/"
+        folder = f"/{src.dataset_named('stored_fixture')}/{t.split('_', 1)[0]}/{t}/"
         assert df.inputFiles() and all(folder in f for f in df.inputFiles())
     from_store = {(r.table_name, r.column_name, r.check_name): r.failures
                   for r in jobs.warehouse_quality_run(spark, "unused", sources=src, ctx=ctx).collect()}
