@@ -11,7 +11,7 @@ Signatures are cut into bands. In each bucket of documents with an equal band,
 two members are drawn for the others to meet, never all with all. Linked documents
 become one group, other members are drawn, and so on until no bucket with
 members of different groups yields a link. Signatures decide clear cases. The
-words themselves decide the rest.
+words themselves decide the rest, in the same round.
 
 Equal texts are one node from the start. Texts without a word are left alone:
 each is a group of its own. Texts of fewer than five words are one element.
@@ -140,49 +140,57 @@ def _labelled(rows: DataFrame, labels: DataFrame | None, node: str, label: str)
 
 
 def _drawn(members: DataFrame, round_: int) -> DataFrame:
-    """For each member of a bucket with several groups, up to two pairs with others, at any size of the groups.
+    """The members of each bucket with several groups, with two of them to meet, drawn anew in each round."""
+    draws = [F.min(F.struct(F.xxhash64(F.lit(2 * round_ + i), "node").alias("order"), "node", "label")) for i in range(2)]
+    drawn = members.groupBy("bucket").agg(F.array(*draws).alias("drawn"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return members.join(drawn.select("bucket", "drawn"), "bucket")
+
+
+def _met(members: DataFrame, most: int = 6) -> DataFrame:
+    """For each node up to ``most`` pairs with nodes drawn in its buckets, at any size of the groups.
 
-    Two members of each bucket are drawn, anew in each round. Of those in all
-    its buckets, a member meets the one that shares most buckets, which is
-    likely the most similar, and one by chance.
+    It meets those that share most buckets, which are likely the most similar.
+    No node sees more than two others for each band.
     """
-    draws = [F.min(F.struct(F.xxhash64(F.lit(2 * round_ + i), "node").alias("order"), "node", "label")) for i in range(2)]
-    drawn = members.groupBy("bucket").agg(F.array(*draws).alias("drawn"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket", "drawn")
-    met = members.join(drawn, "bucket").select("node", "label", F.explode(F.array_distinct("drawn")).alias("other")).where("label != other.label")
+    met = members.select("node", "label", F.explode(F.array_distinct("drawn")).alias("other")).where("label != other.label")
     shared = met.groupBy("node", F.col("other.node").alias("other")).count()
-    chosen = shared.groupBy("node").agg(F.array(F.max(F.struct("count", "other"))["other"], F.min(F.struct(F.xxhash64(F.lit(round_), "other"), "other"))["other"]).alias("others"))
-    near = chosen.select("node", F.explode("others").alias("other"))
+    chosen = shared.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), False), 1, most).alias("others"))
+    near = chosen.select("node", F.explode("others.other").alias("other"))
     return near.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
+def _alike(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of nodes whose texts are as similar as asked, by all their words."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = docs.select(F.xxhash64("text").alias("node"), "text").join(ends, "node", "semi").groupBy("node").agg(F.first("text").alias("text"))
+    return _with_both(pairs, texts, "text").where(_similarity("x", "y") >= threshold).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates: int = COORDINATES, rows: int = ROWS) -> DataFrame:
     """Per document ``doc_id``, ``node`` (a hash of its text), ``class_id``, the smallest doc_id of its group, and ``bare`` if it has no words."""
     signed = checkpointed(signatures(docs, coordinates))
-    nodes = checkpointed(signed.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature")))
+    nodes = signed.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature"))
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", 2 * i + 1, 2 * rows)) for i in range(0, coordinates, rows)))
+    nodes = checkpointed(nodes)
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
-    buckets = checkpointed(banded.join(shared, "bucket"))
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = checkpointed(banded.join(shared, "bucket"))
+    # Most documents share no bucket. Only the others' signatures are looked up from here on.
+    nodes = checkpointed(nodes.join(members.select("node").distinct(), "node", "semi"))
     # Four standard errors of the agreement on either side of the threshold.
     margin = 4 * (threshold * (1 - threshold) / coordinates) ** 0.5
 
-    labels, unsure, round_ = None, None, 0
+    labels, round_ = None, 0
     while True:
-        pairs = _drawn(_labelled(buckets, labels, "node", "label"), round_)
-        found = checkpointed(_with_both(pairs, nodes, "signature").select("a", "b", _agreement("x", "y").alias("near")).where(F.col("near") >= threshold - margin))
-        doubtful = found.where(F.col("near") < threshold + margin).select("a", "b")
-        unsure = doubtful if unsure is None else unsure.union(doubtful)
-        sure = found.where(F.col("near") >= threshold + margin).select("a", "b")
-        if sure.isEmpty():
+        # Buckets that hold a single group by now drop out.
+        members = checkpointed(_drawn(_labelled(members.select("bucket", "node"), labels, "node", "label"), round_))
+        near = _with_both(_met(members), nodes, "signature").select("a", "b", _agreement("x", "y").alias("near"))
+        near = checkpointed(near.where(F.col("near") >= threshold - margin))
+        sure = near.where(F.col("near") >= threshold + margin).select("a", "b")
+        links = checkpointed(sure.union(_alike(near.where(F.col("near") < threshold + margin).select("a", "b"), docs, threshold)))
+        if links.isEmpty():
             break
-        labels, round_ = components(sure if labels is None else sure.union(labels)), round_ + 1
-    apart = _labelled(_labelled(unsure.distinct(), labels, "a", "x"), labels, "b", "y").where("x != y").select("a", "b")
-    unsure = checkpointed(apart)
-    if not unsure.isEmpty():
-        ends = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = docs.select(F.xxhash64("text").alias("node"), "text").join(ends, "node", "semi").groupBy("node").agg(F.first("text").alias("text"))
-        exact = _with_both(unsure, texts, "text").where(_similarity("x", "y") >= threshold).select("a", "b")
-        labels = components(exact if labels is None else exact.union(labels))
+        labels, round_ = components(links if labels is None else links.union(labels)), round_ + 1
     named = _labelled(signed.select("doc_id", "node", F.col("signature").isNull().alias("bare")), labels, "node", "label")
     lowest = named.where("not bare").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "label", "left").select("doc_id", "node", F.when(F.col("bare"), F.col("doc_id")).otherwise(F.col("lowest")).alias("class_id"), "bare")
