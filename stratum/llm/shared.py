@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,16 +28,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made in this block remove their shuffle files when they end, instead of at some later garbage collection."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them from there, so that lost executors cost nothing that came before."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _shuffles_removed(rows.sparkSession):
+        return rows.select("*").checkpoint()
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as Parquet under a new path in the shared folder and read them from there."""
     path = f"{shared_folder(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with _shuffles_removed(rows.sparkSession):
+        rows.select("*").write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ the same dart with a probability of their weighted Jaccard similarity, and a
 signature takes time for the elements and the darts, not for their product.
 
 Signatures are cut into bands. In each bucket of documents with an equal band,
-two members are drawn for the others to meet, never all with all. Linked documents
+a few members are drawn for the others to meet, never all with all. Linked documents
 become one group, other members are drawn, and so on until no bucket with
 members of different groups yields a link. Signatures decide clear cases. The
 words themselves decide the rest, in the same round.
@@ -27,7 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from stratum.llm.shared import checkpointed
 from stratum.llm.words import mix, rolling, split_words
@@ -37,6 +37,8 @@ COORDINATES, ROWS = 252, 6
 _SLAB = 0.5
 _COUNTS = np.cumsum([0.6065306597, 0.3032653299, 0.0758163325, 0.0126360554, 0.0015795069, 0.0001579507, 0.0000131626])
 _UNIT = 2.0**-53
+#: Members drawn from a bucket in each round, and pairs that a document forms with those of all its buckets at most.
+_DRAWS, _PAIRS = 4, 12
 
 
 def dart_signature(elements: np.ndarray, weights: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -116,10 +118,16 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([float(np.mean(np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2"))) for x, y in pairs], dtype="float64")
 
 
+@F.pandas_udf(BinaryType())
+def _packed_runs(texts: pd.Series) -> pd.Series:
+    """The different runs of words of each text, as sorted hashes of four bytes."""
+    return pd.Series([np.unique((word_runs(t) >> np.uint64(32)).astype("<u4")).tobytes() for t in texts], dtype=object)
+
+
 @F.pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    def jaccard(x: str, y: str) -> float:
-        x, y = word_runs(x), word_runs(y)
+    def jaccard(x: bytes, y: bytes) -> float:
+        x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
         both = len(np.intersect1d(x, y, assume_unique=True))
         return both / (len(x) + len(y) - both)
 
@@ -140,17 +148,17 @@ def _labelled(rows: DataFrame, labels: DataFrame | None, node: str, label: str)
 
 
 def _drawn(members: DataFrame, round_: int) -> DataFrame:
-    """The members of each bucket with several groups, with two of them to meet, drawn anew in each round."""
-    draws = [F.min(F.struct(F.xxhash64(F.lit(2 * round_ + i), "node").alias("order"), "node", "label")) for i in range(2)]
+    """The members of each bucket with several groups, with some of them to meet, drawn anew in each round."""
+    draws = [F.min(F.struct(F.xxhash64(F.lit(_DRAWS * round_ + i), "node").alias("order"), "node", "label")) for i in range(_DRAWS)]
     drawn = members.groupBy("bucket").agg(F.array(*draws).alias("drawn"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     return members.join(drawn.select("bucket", "drawn"), "bucket")
 
 
-def _met(members: DataFrame, most: int = 6) -> DataFrame:
+def _met(members: DataFrame, most: int = _PAIRS) -> DataFrame:
     """For each node up to ``most`` pairs with nodes drawn in its buckets, at any size of the groups.
 
     It meets those that share most buckets, which are likely the most similar.
-    No node sees more than two others for each band.
+    No node sees more others than are drawn for its bands.
     """
     met = members.select("node", "label", F.explode(F.array_distinct("drawn")).alias("other")).where("label != other.label")
     shared = met.groupBy("node", F.col("other.node").alias("other")).count()
@@ -163,7 +171,8 @@ def _alike(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes whose texts are as similar as asked, by all their words."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.select(F.xxhash64("text").alias("node"), "text").join(ends, "node", "semi").groupBy("node").agg(F.first("text").alias("text"))
-    return _with_both(pairs, texts, "text").where(_similarity("x", "y") >= threshold).select("a", "b")
+    runs = checkpointed(texts.select("node", _packed_runs("text").alias("runs")))
+    return _with_both(pairs, runs, "runs").where(_similarity("x", "y") >= threshold).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates: int = COORDINATES, rows: int = ROWS) -> DataFrame:
