@@ -58,6 +58,33 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Tables that a job keeps in the shared folder for as long as it needs them.
+
+    They are compressed, unlike checkpoints, and small ones are read in few
+    tasks. A table's older version goes as soon as a newer one is complete, so
+    a job of many rounds takes the disk of one.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows, read them from there from now on, and remove what had this name before."""
+        path = f"{shared_folder(self.spark)}/{name}-{uuid.uuid4().hex}"
+        with _shuffles_removed(self.spark):
+            rows.select("*").write.parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that nothing reads any more."""
+        for path in [self.paths.pop(n) for n in names if n in self.paths]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_fields(rows: DataFrame, columns: Iterable[str], added: str) -> StructType:
     """The schema of some columns of a table, followed by fields written as DDL."""
     return StructType([*(rows.schema[c] for c in columns), *StructType.fromDDL(added)])

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from stratum.llm.shared import checkpointed
+from stratum.llm.shared import Scratch
 from stratum.llm.words import mix, rolling, split_words
 
 COORDINATES, ROWS = 252, 6
@@ -89,11 +89,13 @@ def signatures(docs: DataFrame, coordinates: int = COORDINATES) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("node"), "text").mapInArrow(run, "doc_id long, node long, signature binary")
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The groups of an edge list (``a``, ``b``): each node but the smallest of its group as ``node``, and that smallest one as ``label``.
 
     Each round hangs all larger neighbours of a node, and then all smaller
     ones, on the smallest, until all nodes hang on the smallest of their group.
+    The result is the table ``labels`` of ``scratch``; the edges may come from its
+    older version.
     """
 
     def smallest(rows: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         lows = large.join(smallest(large), "a")
         hung = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
-        edges = checkpointed(lows.select(F.explode(hung).alias("e")).select("e.*").where("a != b").distinct())
+        edges = scratch.keep(lows.select(F.explode(hung).alias("e")).select("e.*").where("a != b").distinct(), "labels")
         # Done when no node hangs on two, or on one that hangs itself.
         ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(2).alias("weight")), F.struct(F.col("b").alias("node"), F.lit(0).alias("weight")))).alias("e"))
         if ends.groupBy("e.node").agg(F.sum("e.weight").alias("hangs"), F.min("e.weight").alias("holds")).where("hangs > 2 or hangs = 2 and holds = 0").isEmpty():
@@ -167,39 +169,41 @@ def _met(members: DataFrame, most: int = _PAIRS) -> DataFrame:
     return near.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def _alike(pairs: DataFrame, docs: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """The pairs of nodes whose texts are as similar as asked, by all their words."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.select(F.xxhash64("text").alias("node"), "text").join(ends, "node", "semi").groupBy("node").agg(F.first("text").alias("text"))
-    runs = checkpointed(texts.select("node", _packed_runs("text").alias("runs")))
+    runs = scratch.keep(texts.select("node", _packed_runs("text").alias("runs")), "runs")
     return _with_both(pairs, runs, "runs").where(_similarity("x", "y") >= threshold).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates: int = COORDINATES, rows: int = ROWS) -> DataFrame:
     """Per document ``doc_id``, ``node`` (a hash of its text), ``class_id``, the smallest doc_id of its group, and ``bare`` if it has no words."""
-    signed = checkpointed(signatures(docs, coordinates))
+    scratch = Scratch(docs.sparkSession)
+    signed = scratch.keep(signatures(docs, coordinates), "signed")
     nodes = signed.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature"))
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", 2 * i + 1, 2 * rows)) for i in range(0, coordinates, rows)))
-    nodes = checkpointed(nodes)
+    nodes = scratch.keep(nodes, "nodes")
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = checkpointed(banded.join(shared, "bucket"))
+    members = scratch.keep(banded.join(shared, "bucket"), "members")
     # Most documents share no bucket. Only the others' signatures are looked up from here on.
-    nodes = checkpointed(nodes.join(members.select("node").distinct(), "node", "semi"))
+    nodes = scratch.keep(nodes.join(members.select("node").distinct(), "node", "semi"), "nodes")
     # Four standard errors of the agreement on either side of the threshold.
     margin = 4 * (threshold * (1 - threshold) / coordinates) ** 0.5
 
     labels, round_ = None, 0
     while True:
         # Buckets that hold a single group by now drop out.
-        members = checkpointed(_drawn(_labelled(members.select("bucket", "node"), labels, "node", "label"), round_))
+        members = scratch.keep(_drawn(_labelled(members.select("bucket", "node"), labels, "node", "label"), round_), "members")
         near = _with_both(_met(members), nodes, "signature").select("a", "b", _agreement("x", "y").alias("near"))
-        near = checkpointed(near.where(F.col("near") >= threshold - margin))
+        near = scratch.keep(near.where(F.col("near") >= threshold - margin), "near")
         sure = near.where(F.col("near") >= threshold + margin).select("a", "b")
-        links = checkpointed(sure.union(_alike(near.where(F.col("near") < threshold + margin).select("a", "b"), docs, threshold)))
+        links = scratch.keep(sure.union(_alike(near.where(F.col("near") < threshold + margin).select("a", "b"), docs, threshold, scratch)), "links")
         if links.isEmpty():
             break
-        labels, round_ = components(links if labels is None else links.union(labels)), round_ + 1
+        labels, round_ = components(links if labels is None else links.union(labels), scratch), round_ + 1
+    scratch.drop("nodes", "members", "near", "runs", "links")
     named = _labelled(signed.select("doc_id", "node", F.col("signature").isNull().alias("bare")), labels, "node", "label")
     lowest = named.where("not bare").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "label", "left").select("doc_id", "node", F.when(F.col("bare"), F.col("doc_id")).otherwise(F.col("lowest")).alias("class_id"), "bare")
