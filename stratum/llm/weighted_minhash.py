@@ -10,8 +10,9 @@ signature takes time for the elements and the darts, not for their product.
 Signatures are cut into bands. In each bucket of documents with an equal band,
 a few members are drawn for the others to meet, never all with all. Linked documents
 become one group, other members are drawn, and so on until no bucket with
-members of different groups yields a link. Signatures decide clear cases. The
-words themselves decide the rest, in the same round.
+members of different groups yields a link. Signatures only propose pairs. All
+runs of words decide them; these are hashed once, for documents with shared
+buckets only, so that no round reads texts again.
 
 Equal texts are one node from the start. Texts without a word are left alone:
 each is a group of its own. Texts of fewer than five words are one element.
@@ -114,12 +115,6 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             return edges.withColumnsRenamed({"a": "node", "b": "label"})
 
 
-@F.pandas_udf(DoubleType())
-def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    pairs = zip(a, b, strict=True)
-    return pd.Series([float(np.mean(np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2"))) for x, y in pairs], dtype="float64")
-
-
 @F.pandas_udf(BinaryType())
 def _packed_runs(texts: pd.Series) -> pd.Series:
     """The different runs of words of each text, as sorted hashes of four bytes."""
@@ -136,9 +131,11 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaccard(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
-    """Add the value of each end of a pair as ``x`` and ``y``."""
-    return pairs.join(values.select(F.col("node").alias("a"), F.col(value).alias("x")), "a").join(values.select(F.col("node").alias("b"), F.col(value).alias("y")), "b")
+def _alike(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of nodes whose texts are as similar as asked, by all their words."""
+    for end, value in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(runs.select(F.col("node").alias(end), F.col("runs").alias(value)), end)
+    return pairs.where(_similarity("x", "y") >= threshold).select("a", "b")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame | None, node: str, label: str) -> DataFrame:
@@ -169,14 +166,6 @@ def _met(members: DataFrame, most: int = _PAIRS) -> DataFrame:
     return near.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """The pairs of nodes whose texts are as similar as asked, by all their words."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.xxhash64("text").alias("node"), "text").join(ends, "node", "semi").groupBy("node").agg(F.first("text").alias("text"))
-    runs = scratch.keep(texts.select("node", _packed_runs("text").alias("runs")), "runs")
-    return _with_both(pairs, runs, "runs").where(_similarity("x", "y") >= threshold).select("a", "b")
-
-
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates: int = COORDINATES, rows: int = ROWS) -> DataFrame:
     """Per document ``doc_id``, ``node`` (a hash of its text), ``class_id``, the smallest doc_id of its group, and ``bare`` if it has no words."""
     scratch = Scratch(docs.sparkSession)
@@ -187,23 +176,19 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates:
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = scratch.keep(banded.join(shared, "bucket"), "members")
-    # Most documents share no bucket. Only the others' signatures are looked up from here on.
-    nodes = scratch.keep(nodes.join(members.select("node").distinct(), "node", "semi"), "nodes")
-    # Four standard errors of the agreement on either side of the threshold.
-    margin = 4 * (threshold * (1 - threshold) / coordinates) ** 0.5
+    # Most documents share no bucket. Only the others' words are looked at from here on.
+    texts = docs.select(F.xxhash64("text").alias("node"), "text").join(members.select("node").distinct(), "node", "semi")
+    runs = scratch.keep(texts.groupBy("node").agg(F.first("text").alias("text")).select("node", _packed_runs("text").alias("runs")), "runs")
 
     labels, round_ = None, 0
     while True:
         # Buckets that hold a single group by now drop out.
         members = scratch.keep(_drawn(_labelled(members.select("bucket", "node"), labels, "node", "label"), round_), "members")
-        near = _with_both(_met(members), nodes, "signature").select("a", "b", _agreement("x", "y").alias("near"))
-        near = scratch.keep(near.where(F.col("near") >= threshold - margin), "near")
-        sure = near.where(F.col("near") >= threshold + margin).select("a", "b")
-        links = scratch.keep(sure.union(_alike(near.where(F.col("near") < threshold + margin).select("a", "b"), docs, threshold, scratch)), "links")
+        links = scratch.keep(_alike(_met(members), runs, threshold), "links")
         if links.isEmpty():
             break
         labels, round_ = components(links if labels is None else links.union(labels), scratch), round_ + 1
-    scratch.drop("nodes", "members", "near", "runs", "links")
+    scratch.drop("nodes", "members", "runs", "links")
     named = _labelled(signed.select("doc_id", "node", F.col("signature").isNull().alias("bare")), labels, "node", "label")
     lowest = named.where("not bare").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "label", "left").select("doc_id", "node", F.when(F.col("bare"), F.col("doc_id")).otherwise(F.col("lowest")).alias("class_id"), "bare")
