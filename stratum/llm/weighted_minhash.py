@@ -7,12 +7,12 @@ and a signature keeps the earliest dart of each coordinate. Two documents keep
 the same dart with a probability of their weighted Jaccard similarity, and a
 signature takes time for the elements and the darts, not for their product.
 
-Signatures are cut into bands. In each bucket of documents with an equal band,
-a few members are drawn for the others to meet, never all with all. Linked documents
-become one group, other members are drawn, and so on until no bucket with
-members of different groups yields a link. Signatures only propose pairs. All
-runs of words decide them; these are hashed once, for documents with shared
-buckets only, so that no round reads texts again.
+Signatures are cut into bands. All pairs of documents with an equal band are
+compared by all their runs of words; signatures only propose them. In a large
+bucket, its members first meet one of them, so that most of a large group is
+known before pairs are formed. What is left is compared block by block: documents
+that share buckets lie in blocks of some hundreds, two blocks are compared as a
+whole by one task, and each block of a known group skips the others of its group.
 
 Equal texts are one node from the start. Texts without a word are left alone:
 each is a group of its own. Texts of fewer than five words are one element.
@@ -38,8 +38,8 @@ COORDINATES, ROWS = 252, 6
 _SLAB = 0.5
 _COUNTS = np.cumsum([0.6065306597, 0.3032653299, 0.0758163325, 0.0126360554, 0.0015795069, 0.0001579507, 0.0000131626])
 _UNIT = 2.0**-53
-#: Members drawn from a bucket in each round, and pairs that a document forms with those of all its buckets at most.
-_DRAWS, _PAIRS = 4, 12
+#: A bucket or group with more members is large. A block has about so many documents, or so many bytes of runs, at most.
+_LARGE, _BLOCK, _BLOCK_BYTES = 100, 500, 1 << 20
 
 
 def dart_signature(elements: np.ndarray, weights: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -146,24 +146,102 @@ def _labelled(rows: DataFrame, labels: DataFrame | None, node: str, label: str)
     return rows.join(known, node, "left").withColumn(label, F.coalesce("known", node)).drop("known")
 
 
-def _drawn(members: DataFrame, round_: int) -> DataFrame:
-    """The members of each bucket with several groups, with some of them to meet, drawn anew in each round."""
-    draws = [F.min(F.struct(F.xxhash64(F.lit(_DRAWS * round_ + i), "node").alias("order"), "node", "label")) for i in range(_DRAWS)]
-    drawn = members.groupBy("bucket").agg(F.array(*draws).alias("drawn"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    return members.join(drawn.select("bucket", "drawn"), "bucket")
+def _blocks(members: DataFrame, runs: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Per node its ``label``, ``block`` and ``whole``, the label of a large group whose blocks hold nothing else.
 
+    All other nodes lie with those that have the same largest bucket.
+    """
+    homes = members.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("home")).select("node", F.col("home.bucket").alias("home"))
+    placed = _labelled(homes.join(runs.select("node", F.octet_length("runs").alias("bytes")), "node"), labels, "node", "label")
+    if labels is None:
+        placed = placed.withColumn("whole", F.lit(None).cast("long"))
+    else:
+        large = labels.groupBy("label").count().where(F.col("count") >= _BLOCK).select("label", F.col("label").alias("whole"))
+        placed = placed.join(large, "label", "left")
+    placed = placed.withColumn("cell", F.xxhash64(F.col("whole").isNull(), F.coalesce("whole", "home")))
+    parts = F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("bytes") / _BLOCK_BYTES))
+    cells = placed.groupBy("cell").agg(parts.alias("parts"))
+    return placed.join(cells, "cell").select("node", "label", "whole", F.xxhash64("cell", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+
+
+def _block_pairs(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """The pairs of blocks (``a``, ``b``) with documents of different groups in one bucket; a block pairs with itself too."""
+    found = members.select("bucket", "node").join(placed, "node").groupBy("bucket")
+    found = found.agg(F.collect_set(F.struct("block", "whole")).alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    # Buckets with the same blocks would give the same pairs.
+    ends = found.select(F.array_sort("blocks").alias("blocks")).distinct().select("blocks", F.posexplode("blocks").alias("i", "x"))
+    pairs = ends.select("x", F.explode(F.expr("filter(slice(blocks, i + 1, size(blocks)), y -> x.whole is null or y.whole is null or x.whole != y.whole)")).alias("y"))
+    return pairs.select(F.col("x.block").alias("a"), F.col("y.block").alias("b")).distinct()
+
+
+def _common(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many runs each document of one list has in common with each of another."""
+    own, other = np.concatenate(x), np.concatenate(y)
+    shared = np.intersect1d(own, other)
+    out = np.zeros((len(x), len(y)), np.float32)
+
+    def cells(values: np.ndarray, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        column = np.minimum(np.searchsorted(shared, values), len(shared) - 1)
+        hit = shared[column] == values
+        column, row = column[hit], np.repeat(np.arange(len(docs)), [len(d) for d in docs])[hit]
+        order = np.argsort(column, kind="stable")
+        return column[order], row[order]
+
+    if len(shared):
+        sides = [(*cells(own, x), len(x)), (*cells(other, y), len(y))]
+        for start in range(0, len(shared), 2048):
+            width, tables = min(2048, len(shared) - start), []
+            for column, row, n in sides:
+                part = slice(*np.searchsorted(column, (start, start + width)))
+                table = np.zeros((n, width), np.float32)
+                table[row[part], column[part] - start] = 1
+                tables.append(table)
+            out += tables[0] @ tables[1].T
+    return out
+
+
+def _stars(linked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """One node of each group of a symmetric table of links, with all others of the group."""
+    left = linked.any(1)
+    while left.any():
+        first = int(left.argmax())
+        group = np.zeros(len(left), bool)
+        new = np.arange(len(left)) == first
+        while new.any():
+            group |= new
+            new = linked[new].any(0) & ~group
+        left &= ~group
+        group[first] = False
+        yield first, np.flatnonzero(group)
+
+
+def _links_of_blocks(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """Links between documents of different groups that join all that are as similar as asked in each pair of blocks."""
+
+    def compare(nodes: list[np.ndarray], labels: list[np.ndarray], runs: list[list[np.ndarray]]) -> Iterator[tuple[int, int]]:
+        both = _common(*runs).astype(float)
+        sizes = [np.array([len(r) for r in side]) for side in runs]
+        near = both / (sizes[0][:, None] + sizes[1] - both) >= threshold
+        n = len(near)
+        linked = np.zeros((n + near.shape[1],) * 2, bool)
+        linked[:n, n:], linked[n:, :n] = near, near.T
+        node, label = np.concatenate(nodes), np.concatenate(labels)
+        for first, others in _stars(linked):
+            others = others[label[others] != label[first]]
+            yield from ((int(node[first]), int(x)) for x in node[others])
 
-def _met(members: DataFrame, most: int = _PAIRS) -> DataFrame:
-    """For each node up to ``most`` pairs with nodes drawn in its buckets, at any size of the groups.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for i in range(len(batch)):
+                sides = [batch.column(c)[i].values for c in ("x", "y")]
+                nodes, labels = ([s.field(f).to_numpy() for s in sides] for f in ("node", "label"))
+                links += compare(nodes, labels, [[np.frombuffer(r, "<u4") for r in s.field("runs").to_pylist()] for s in sides])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    It meets those that share most buckets, which are likely the most similar.
-    No node sees more others than are drawn for its bands.
-    """
-    met = members.select("node", "label", F.explode(F.array_distinct("drawn")).alias("other")).where("label != other.label")
-    shared = met.groupBy("node", F.col("other.node").alias("other")).count()
-    chosen = shared.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), False), 1, most).alias("others"))
-    near = chosen.select("node", F.explode("others.other").alias("other"))
-    return near.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    for end, value in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(blocks.select(F.col("block").alias(end), F.col("docs").alias(value)), end)
+    return pairs.select("x", "y").mapInArrow(run, "a long, b long").where("a != b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates: int = COORDINATES, rows: int = ROWS) -> DataFrame:
@@ -174,21 +252,24 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, coordinates:
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", 2 * i + 1, 2 * rows)) for i in range(0, coordinates, rows)))
     nodes = scratch.keep(nodes, "nodes")
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    first = F.min(F.struct(F.xxhash64("node"), "node"))["node"]
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), first.alias("first")).where("size > 1")
     members = scratch.keep(banded.join(shared, "bucket"), "members")
     # Most documents share no bucket. Only the others' words are looked at from here on.
     texts = docs.select(F.xxhash64("text").alias("node"), "text").join(members.select("node").distinct(), "node", "semi")
     runs = scratch.keep(texts.groupBy("node").agg(F.first("text").alias("text")).select("node", _packed_runs("text").alias("runs")), "runs")
 
-    labels, round_ = None, 0
-    while True:
-        # Buckets that hold a single group by now drop out.
-        members = scratch.keep(_drawn(_labelled(members.select("bucket", "node"), labels, "node", "label"), round_), "members")
-        links = scratch.keep(_alike(_met(members), runs, threshold), "links")
-        if links.isEmpty():
-            break
-        labels, round_ = components(links if labels is None else links.union(labels), scratch), round_ + 1
-    scratch.drop("nodes", "members", "runs", "links")
+    labels = None
+    met = members.where((F.col("size") > _LARGE) & (F.col("node") != F.col("first"))).select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    links = scratch.keep(_alike(met, runs, threshold), "links")
+    if not links.isEmpty():
+        labels = components(links, scratch)
+    placed = scratch.keep(_blocks(members, runs, labels), "placed")
+    blocks = scratch.keep(placed.join(runs, "node").groupBy("block").agg(F.collect_list(F.struct("node", "label", "runs")).alias("docs")), "blocks")
+    links = scratch.keep(_links_of_blocks(_block_pairs(members, placed), blocks, threshold), "links")
+    if not links.isEmpty():
+        labels = components(links if labels is None else links.union(labels), scratch)
+    scratch.drop("nodes", "members", "runs", "links", "placed", "blocks")
     named = _labelled(signed.select("doc_id", "node", F.col("signature").isNull().alias("bare")), labels, "node", "label")
     lowest = named.where("not bare").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "label", "left").select("doc_id", "node", F.when(F.col("bare"), F.col("doc_id")).otherwise(F.col("lowest")).alias("class_id"), "bare")

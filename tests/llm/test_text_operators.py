@@ -9,6 +9,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -99,6 +100,41 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in weighted_minhash.first_of_each_group(rows).collect()) == [1, 3, 4, 5]
 
 
+def _template_texts(n, changes, seed):
+    """Texts of one template, each with other words at so many places."""
+    random = np.random.default_rng(seed)
+    out = []
+    for i in range(n):
+        words = list(WORDS[:300])
+        for place in random.choice(300, changes, replace=False):
+            words[place] = f"own{i}x{place}"
+        out.append(" ".join(words))
+    return out
+
+
+def _brute_force_groups(texts, threshold=0.8):
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    columns = {r: k for k, r in enumerate(set().union(*runs))}
+    table = np.zeros((len(texts), len(columns)), np.float32)
+    for i, own in enumerate(runs):
+        table[i, [columns[r] for r in own]] = 1
+    both, sizes = table @ table.T, table.sum(1)
+    near = both / (sizes[:, None] + sizes - both) >= threshold
+    group = np.arange(len(texts))
+    while (lower := np.where(near, group, len(texts)).min(1)).tolist() != group.tolist():
+        group = lower
+    return group.tolist()
+
+
+def test_near_duplicates_of_a_large_group_equal_brute_force(spark):
+    texts = _template_texts(1500, 5, 1)
+    want = _brute_force_groups(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in weighted_minhash.near_duplicate_groups(rows).collect()}
+    assert 1 < len(set(want)) < len(want)
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_nearest_vectors(spark):
     rows = [(i, [float((i * j) % 7 - 3) for j in range(1, 9)]) for i in range(1, 80)]
     odd = [(100, None), (101, [0.0] * 8), (102, [float("nan")] * 8), (103, [None] * 8)]
