@@ -8,7 +8,9 @@ smallest element that holds most of the clustered text is the content region;
 all its lines are kept.
 
 Lines in menus, headers, footers, sidebars, notices, adverts, forms and reader
-comments, known by their element or by words in class, id and role, never count.
+comments, known by their element or by whole names in class, id and role, don't
+count. A name never hides an article element, the only articles of a page or most
+of its text.
 A null or empty page, or one without any text, gives an empty text.
 """
 
@@ -30,20 +32,22 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SKIPPED = frozenset("head script style template noscript iframe object svg math canvas audio video map nav footer aside form button select textarea dialog menu".split())
 _CONTAINERS = frozenset("body main article section div header ul ol dl table tbody thead tfoot tr td th blockquote figure fieldset details center hgroup".split()) | _SKIPPED
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address legend hr title".split())
-#: Words in class, id or role that mark what is not the article.
-_ASIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|complementary|contentinfo|footer|masthead|topbar|toolbar|"
+#: Names in class, id or role that mark what is not the article. Names such as no-sidebar or category-social say nothing of the kind.
+_WORD = (
+    r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|complementary|contentinfo|footer|masthead|topbar|toolbar|"
     r"cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*|trending|widget|comments?|commentlist|disqus|"
-    r"replies|respond|pagination|pager|skip|copyright|legal|disclaimer|hidden)(?![a-z])"
+    r"replies|respond|pagination|pager|skip|copyright|legal|disclaimer|hidden)"
 )
+_ASIDE = re.compile(rf"(?:(?:site|page|main|top|bottom|left|right|post|article)[-_])?{_WORD}(?:[-_]+(?:{_WORD}|area|bar|box|buttons?|links?|list|form|posts?|articles?|section|container|wrapper|left|right|top|bottom|\d+))*")
+_HEADER = re.compile(r"(?:site-?|page-?)?header")
 _SPACES = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("parent", "tag", "skipped", "inside", "depth", "mass")
+    __slots__ = ("parent", "tag", "skipped", "named", "inside", "depth", "mass")
 
-    def __init__(self, parent: _Element | None, tag: str, skipped: bool, inside: bool):
-        self.parent, self.tag, self.skipped, self.inside = parent, tag, skipped, inside
+    def __init__(self, parent: _Element | None, tag: str, skipped: bool, named: bool, inside: bool):
+        self.parent, self.tag, self.skipped, self.named, self.inside = parent, tag, skipped, named, inside
         self.depth, self.mass = parent.depth + 1 if parent else 0, 0.0
 
 
@@ -52,7 +56,8 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Element(None, "", False, False)
+        self.root = self.at = _Element(None, "", False, False, False)
+        self.articles: list[_Element] = []
         self.lines: list[tuple[str, int, _Element, bool]] = []
         self.parts: list[str] = []
         self.tags, self.heading = 0, False
@@ -74,11 +79,13 @@ class _Lines(HTMLParser):
         if tag in _VOID or tag not in _CONTAINERS:
             return
         named = {k: (v or "").lower() for k, v in attrs}
-        marks = " ".join(named.get(k, "") for k in ("class", "id", "role"))
+        names = " ".join(named.get(k, "") for k in ("class", "id", "role")).split()
         inside = self.at.inside or tag in ("article", "main")
         skipped = self.at.skipped or tag in _SKIPPED or tag == "header" and not inside or "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
-        skipped = skipped or tag not in ("body", "main") and bool(_ASIDE.search(marks)) or not inside and re.search(r"(?:^|\s)(?:site-?|page-?)?header(?:\s|$)", marks) is not None
-        self.at = _Element(self.at, tag, skipped, inside)
+        aside = tag not in ("body", "main", "article") and any(_ASIDE.fullmatch(n) or not inside and _HEADER.fullmatch(n) for n in names)
+        self.at = _Element(self.at, tag, skipped, aside, inside)
+        if tag in ("article", "main") and not skipped:
+            self.articles.append(self.at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,6 +116,23 @@ def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, weights, "full")[reach : reach + len(ratios)] / np.convolve(np.ones(len(ratios)), weights, "full")[reach : reach + len(ratios)]
 
 
+def _shown(parser: _Lines) -> list[tuple[str, int, _Element, bool]]:
+    """The lines outside of elements that their names mark as something else than the article."""
+    marked = {e for x in parser.lines for e in _ancestors(x[2]) if e.named}
+    if not marked:
+        return parser.lines
+    held = dict.fromkeys(marked, 0)
+    for text, _, element, _ in parser.lines:
+        for e in _ancestors(element):
+            if e.named:
+                held[e] += len(text)
+    around = [{e for e in _ancestors(a) if e.named} for a in parser.articles]
+    if not around or all(around):
+        most = sum(len(x[0]) for x in parser.lines) / 2
+        marked -= set().union(*around) | {e for e, size in held.items() if size > most}
+    return [x for x in parser.lines if marked.isdisjoint(_ancestors(x[2]))]
+
+
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.75) -> str:
     """The lines of the page's content region, joined by line feeds.
 
@@ -118,7 +142,7 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.75) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = [x for x in parser.lines if not x[2].skipped]
+    lines = _shown(parser)
     if not lines:
         return ""
     sizes = np.array([len(x[0]) for x in lines], float)

@@ -157,3 +157,8 @@ def test_main_text():
     page = "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class='content'><h1>Head</h1><p>First &amp; long  paragraph of text<br>goes on.<p>Short.</div><div class='sidebar'>Else</div><div id='comments'><p>A reader</p></div><footer>End</footer>"
     assert main_text(page) == "Head\nFirst & long paragraph of text goes on.\nShort."
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
+
+
+@pytest.mark.parametrize("around", ["<article class='post category-social'>", "<div class='content no-sidebar'>", "<div class='overflow-hidden'>", "<div class='sidebar'><article>", "<div class='social'>"])
+def test_main_text_is_not_hidden_by_the_names_around_it(around):
+    assert main_text(f"<body><div class='site-footer'>End</div>{around}<p>{LONG}</p><div class='related-posts'>Else</div>") == LONG
