@@ -4,8 +4,9 @@ A standard-library parser streams a page's events. They make up lines, one for
 each block of text, with their number of characters and tags. The text-to-tag
 ratios of the lines are smoothed by a Gaussian, so that a short paragraph among
 long ones counts as text, and lines above a threshold form clusters. The
-smallest element that holds most of the clustered text is the content region;
-all its lines are kept.
+smallest part of the page that holds all clustered text is the content region;
+all its lines are kept. Quotes, lists, tables and sections are never the region,
+as they are parts of a text.
 
 Lines in menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments, known by their element or by whole names in class, id and role, don't
@@ -32,6 +33,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SKIPPED = frozenset("head script style template noscript iframe object svg math canvas audio video map nav footer aside form button select textarea dialog menu".split())
 _CONTAINERS = frozenset("body main article section div header ul ol dl table tbody thead tfoot tr td th blockquote figure fieldset details center hgroup".split()) | _SKIPPED
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address legend hr title".split())
+#: What can be the content region; the root has no name.
+_REGIONS = frozenset(("", "body", "main", "article", "div", "center"))
 #: Names in class, id or role that mark what is not the article. Names such as no-sidebar or category-social say nothing of the kind.
 _WORD = (
     r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|complementary|contentinfo|footer|masthead|topbar|toolbar|"
@@ -133,11 +136,8 @@ def _shown(parser: _Lines) -> list[tuple[str, int, _Element, bool]]:
     return [x for x in parser.lines if marked.isdisjoint(_ancestors(x[2]))]
 
 
-def main_text(html: str | None, sigma: float = 1.0, share: float = 0.75) -> str:
-    """The lines of the page's content region, joined by line feeds.
-
-    ``share`` is how much of the text in clusters the region has to hold.
-    """
+def main_text(html: str | None, sigma: float = 1.0) -> str:
+    """The lines of the page's content region, joined by line feeds."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
@@ -153,7 +153,7 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.75) -> str:
             element.mass += size
             element = element.parent
     whole = parser.root.mass
-    region = max((e for x in lines for e in _ancestors(x[2]) if e.mass >= share * whole), key=lambda e: e.depth)
+    region = max((e for x in lines for e in _ancestors(x[2]) if e.tag in _REGIONS and e.mass >= whole), key=lambda e: e.depth)
     region = next((e for e in _ancestors(region) if e.tag == "article"), None) or next((e for e in _ancestors(region) if e.tag == "main"), region)
     kept = [region in _ancestors(x[2]) for x in lines]
     first = kept.index(True)

@@ -162,3 +162,9 @@ def test_main_text():
 @pytest.mark.parametrize("around", ["<article class='post category-social'>", "<div class='content no-sidebar'>", "<div class='overflow-hidden'>", "<div class='sidebar'><article>", "<div class='social'>"])
 def test_main_text_is_not_hidden_by_the_names_around_it(around):
     assert main_text(f"<body><div class='site-footer'>End</div>{around}<p>{LONG}</p><div class='related-posts'>Else</div>") == LONG
+
+
+@pytest.mark.parametrize("part", ["<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<section><p>{}</p></section>", "<table><tr><td>{}</td></tr></table>"])
+def test_main_text_keeps_what_stands_around_a_long_part(part):
+    before, after = LONG[:300].strip(), LONG[300:600].strip()
+    assert main_text(f"<body><div><p>{before}</p>{part.format(LONG[:2000].strip())}<p>{after}</p></div>") == "\n".join([before, LONG[:2000].strip(), after])
