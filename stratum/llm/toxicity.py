@@ -109,8 +109,11 @@ def _odds(words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray
     return np.clip(np.log(rates[1] / rates[0]), -3, 3) * np.clip((np.abs(counts[1] - expected) / np.sqrt(expected + 0.5) - 2) / 4, 0, 1)
 
 
-def train(texts: list[str | None], toxic: np.ndarray, languages: list[str | None], held: np.ndarray, epochs: int = 8, seed: int = 7) -> Classifier:
-    """Fit on the texts that are not ``held``, and set thresholds on all texts, where those held back count most."""
+def train(texts: list[str | None], toxic: np.ndarray, languages: list[str | None], held: np.ndarray, stands_for: np.ndarray, epochs: int = 8, seed: int = 7) -> Classifier:
+    """Fit on the texts that are not ``held``, and set thresholds on all texts, where those held back count most.
+
+    In thresholds a text counts as often as the number of labelled documents that it ``stands_for``.
+    """
     random = np.random.default_rng(seed)
     parts = [features(texts[p]) for p in chunks(texts, lambda t: len(t or "") + 1)]
     words = np.concatenate([w for w, _ in parts])
@@ -177,7 +180,7 @@ def train(texts: list[str | None], toxic: np.ndarray, languages: list[str | None
     model.bias, model.training = float(bias[0]), False
 
     everything = np.concatenate([model.logits(*some(p)) if first[p[-1] + 1] > first[p[0]] else np.full(len(p), model.bias) for p in np.array_split(np.arange(len(texts)), max(1, len(texts) // 500))])
-    weight = np.where(held, 4.0, 1.0)
+    weight = np.where(held, 4.0, 1.0) * stands_for
     general = _threshold(everything, toxic, weight)
     for i in range(len(names)):
         own = language == i
@@ -202,6 +205,8 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> flo
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 6000) -> Classifier:
     """Train on at most ``most`` labelled documents, half of them toxic if there are enough; ``usable`` is a condition on doc_id.
 
+    Thresholds are set for the shares of toxic and other texts among all labels, not in this sample.
+
     Labels of null ids or values don't count; of several for one id the highest does. Without toxic or other texts every score is low.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & (F.lit(True) if usable is None else usable)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -214,7 +219,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most:
         nothing = np.zeros((_BUCKETS, _SIZE), np.float32)
         return Classifier(nothing, [np.zeros((w, _SIZE, _FILTERS), np.float32) for w in _WIDTHS], [np.zeros(_FILTERS, np.float32) for _ in _WIDTHS], np.zeros(len(_WIDTHS) * _FILTERS, np.float32), -3.0, np.zeros((_BUCKETS, 1), np.float32), np.zeros(1))
     held = (pd.util.hash_array(rows["doc_id"].to_numpy(np.int64)) % 4 == 0).astype(bool)
-    return train(rows["text"].tolist(), toxic, rows["lang"].tolist(), held)
+    counts = {r.toxic: r["count"] for r in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    share = np.array([counts[i] / min(counts[i], most // 2) for i in (0, 1)])
+    return train(rows["text"].tolist(), toxic, rows["lang"].tolist(), held, share[toxic])
 
 
 def with_scores(docs: DataFrame, model: Classifier, text: str = "text", score: str = "score") -> DataFrame:

@@ -153,6 +153,14 @@ def test_toxicity_learns_from_held_out_words(spark):
     assert model.scores([None, ""]).max() < toxicity.CUT
 
 
+def test_toxicity_thresholds_follow_the_shares_of_all_labels(spark):
+    # Nothing tells toxic texts from the others, which are nine times as many.
+    rows = [(i, f"doubtful {WORDS[i % 7]}", int(i % 10 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"), most=400)
+    assert (model.scores([t for _, t, _ in rows]) >= toxicity.CUT).mean() < 0.1
+
+
 def test_main_text():
     page = "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class='content'><h1>Head</h1><p>First &amp; long  paragraph of text<br>goes on.<p>Short.</div><div class='sidebar'>Else</div><div id='comments'><p>A reader</p></div><footer>End</footer>"
     assert main_text(page) == "Head\nFirst & long paragraph of text goes on.\nShort."
