@@ -18,17 +18,19 @@ look like special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from stratum.llm.shared import with_fields
 from stratum.llm.words import chunks, hash_runs
 
 # Classes of characters: letter, number, other, inner white space, a space that
@@ -41,6 +43,10 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, JOINED, ONE_MORE, TWO_MORE
 _WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LANE = 256
 _NEVER = np.int32(2**31 - 1)
+#: Characters or ids handled at once, which bounds the working memory of a very long text.
+_AT_ONCE = 1 << 20
+#: A piece always begins at a single space between other characters, so a text can be cut there.
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Places for known pieces. A piece whose place is taken replaces the piece there.
 _PLACES = 1 << 21
 
@@ -115,6 +121,15 @@ def piece_bounds(points: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts.T.reshape(-1)[: len(kinds)])
 
 
+def parts_of(text: str, most: int = _AT_ONCE) -> Iterator[str]:
+    """Cut a text into parts that have the same pieces as the whole. A part is longer than ``most`` only where no cut is possible."""
+    at = 0
+    while len(text) - at > most and (found := _CUT.search(text, at + most)):
+        yield text[at : found.start()]
+        at = found.start()
+    yield text[at:]
+
+
 class Codec:
     """Encodes and decodes by one table of ranks."""
 
@@ -227,8 +242,18 @@ class Codec:
         return numbers
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and where each text's ids begin in it."""
+        """All ids in one array, and where each text's ids begin in it. Long texts are encoded in parts."""
         texts = [t or "" for t in texts]
+        if not any(len(t) > 2 * _AT_ONCE for t in texts):
+            return self._encode(texts)
+        found, at = [], [0]
+        for text in texts:
+            own = [self._encode([part])[0] for part in parts_of(text)]
+            found += own
+            at.append(at[-1] + sum(map(len, own)))
+        return np.concatenate(found), np.array(at)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = "\0".join([*texts, ""])
         gaps = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -253,9 +278,12 @@ class Codec:
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids, and where each id's bytes begin."""
         begins = self.begins[ids]
-        sizes = self.begins[ids + 1] - begins
-        at = np.append(0, np.cumsum(sizes))
-        return self.vocabulary[np.repeat(begins - at[:-1], sizes) + np.arange(at[-1])], at
+        at = np.append(0, np.cumsum(self.begins[ids + 1] - begins))
+        out = np.empty(at[-1], np.uint8)
+        for i in range(0, len(ids), _AT_ONCE // 4):
+            own = at[i : i + _AT_ONCE // 4 + 1]
+            out[own[0] : own[-1]] = self.vocabulary[np.repeat(begins[i : i + len(own) - 1] - own[:-1], np.diff(own)) + np.arange(own[0], own[-1])]
+        return out, at
 
 
 @lru_cache(2)
@@ -305,12 +333,28 @@ def decode(rows: DataFrame, ranks: bytes, ids: str = "ids", data: str = "decoded
     return rows.select(*others).mapInArrow(run, T.StructType([*(rows.schema[c] for c in others), T.StructField(data, T.BinaryType())]))
 
 
-def round_trip_digests(spark: SparkSession, docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Per document the number of its ids and digests of the ids and of the decoded bytes."""
-    coded = decode(encode(docs.select("doc_id", "text"), ranks), ranks)
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Per document the number of its ids and digests of the ids and of the decoded bytes.
+
+    One step encodes, decodes and hashes, so that a task holds the tables once.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(table.value)
+        numbers = [str(i) for i in range(len(own.begins))]
+        for batch in batches:
+            texts, counts, digests = batch.column("text").to_pylist(), [], ([], [])
+            for part in chunks(texts, lambda t: len(t or "") + 50):
+                ids, at = own.encode(texts[part])
+                data, begins = own.decode(ids)
+                for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                    written = hashlib.sha256()
+                    for i in range(a, b, _AT_ONCE):
+                        written.update((" " * (i > a) + " ".join([numbers[x] for x in ids[i : min(b, i + _AT_ONCE)].tolist()])).encode())
+                    counts.append(b - a)
+                    digests[0].append(written.hexdigest())
+                    digests[1].append(hashlib.sha256(data[begins[a] : begins[b]]).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, with_fields(docs, ["doc_id"], "n_tokens long, ids_sha256 string, decoded_sha256 string"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import byte_bpe, main_text, repeated_lines, repeated_passages, sequence_packing, shards, toxicity, vector_graph, weighted_minhash, winnowing
+from stratum.llm import byte_bpe, main_text, phrases, ptolemaic_clusters, quality_rules, repeated_lines, repeated_passages, sequence_packing, shards, toxicity, vector_graph, weighted_minhash, winnowing
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,7 +36,7 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to token ids and decode these again, with digests of both."""
-    return byte_bpe.round_trip_digests(spark, _read(spark, folder, "documents"), _ranks(tokenizer_dir))
+    return byte_bpe.round_trip_digests(_read(spark, folder, "documents"), _ranks(tokenizer_dir))
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -77,3 +77,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and an edited copy of it, and tell how alike they are."""
     compared = winnowing.compare_edits(_read(spark, folder, "documents"))
     return compared.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all vectors of 64 components around 40 centroids."""
+    return ptolemaic_clusters.cluster(_read(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_read(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the quality rules, with the counts behind the verdict and the rules that it breaks."""
+    return quality_rules.judge(_read(spark, folder, "documents").select("doc_id", "text")).drop("text")
