@@ -46,7 +46,7 @@ _NEVER = np.int32(2**31 - 1)
 #: Characters or ids handled at once, which bounds the working memory of a very long text.
 _AT_ONCE = 1 << 20
 #: A piece always begins at a single space between other characters, so a text can be cut there.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_JOINT = re.compile(r"(?<=\S) (?=\S)")
 #: Places for known pieces. A piece whose place is taken replaces the piece there.
 _PLACES = 1 << 21
 
@@ -124,7 +124,7 @@ def piece_bounds(points: np.ndarray, gaps: np.ndarray) -> np.ndarray:
 def parts_of(text: str, most: int = _AT_ONCE) -> Iterator[str]:
     """Cut a text into parts that have the same pieces as the whole. A part is longer than ``most`` only where no cut is possible."""
     at = 0
-    while len(text) - at > most and (found := _CUT.search(text, at + most)):
+    while len(text) - at > most and (found := _JOINT.search(text, at + most)):
         yield text[at : found.start()]
         at = found.start()
     yield text[at:]
