@@ -449,7 +449,7 @@ def incremental_lineitem_merge(spark: SparkSession, source_dir: str, max_batches
 
     Progress is recorded per batch under ``state`` (default: a folder for
     this data set under :func:`stratum.sources.io.state_root`), so a rerun
-    resumes and never reapplies a batch.
+    resumes and never reapplies a batch. A feed may hold new batches only.
     """
     src, run, _ = _setup(spark, source_dir, sources)
     folder = state or f"{state_root(spark)}/lineitem_merge/{src.dataset}"

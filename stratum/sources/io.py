@@ -14,7 +14,6 @@ import uuid
 import zlib
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -125,12 +124,86 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_version() -> str:
+    """A folder name that no other write has; later ones sort behind earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the subfolders to which a write has ended."""
+    return [path.split("/")[-2] for path in _found(spark, f"{folder}/*/_SUCCESS")]
+
+
+class Records:
+    """Small named values that are replaced all at once, such as the folders that make up a table.
+
+    Each write is one file in a folder of its own. Readers get the values of the
+    last complete write, or nothing before the first. One job at a time may write.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def version(self) -> str | None:
+        return max(complete_versions(self.spark, self.folder), default=None)
+
+    def read(self) -> dict[str, str]:
+        version = self.version()
+        if version is None:
+            return {}
+        return {r.name: r.value for r in self.spark.read.schema("name string, value string").parquet(f"{self.folder}/{version}").collect()}
+
+    def write(self, values: Mapping[str, str]) -> None:
+        self.spark.createDataFrame(sorted(values.items()), "name string, value string").coalesce(1).write.parquet(f"{self.folder}/{new_version()}")
+
+
+class Buckets:
+    """Rows dealt by a key over many folders, so that a change rewrites only those with changed keys.
+
+    The caller keeps the folders of the table in force, by bucket number, and can
+    so put several tables in force together. ``count`` must stay the same for a table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, count: int):
+        self.spark, self.folder, self.count = spark, folder.rstrip("/"), count
+
+    def number(self, key: Column, spread: Column) -> Column:
+        """The bucket of a key. Rows without one never change, and lie in all buckets by ``spread``."""
+        return F.pmod(F.xxhash64(F.coalesce(key, spread)), F.lit(self.count)).cast("int")
+
+    def write(self, rows: DataFrame, key: str, spread: str) -> dict[int, str]:
+        """Store rows in new folders, one for each bucket that has rows."""
+        folder = f"{self.folder}/{new_version()}"
+        dealt = rows.withColumn("__bucket", self.number(F.col(key), F.col(spread))).repartition("__bucket")
+        dealt.write.partitionBy("__bucket").parquet(folder)
+        return {int(path.rsplit("=", 1)[1]): path for path in _found(self.spark, f"{folder}/__bucket=*")}
+
+    def read(self, parts: Mapping[int, str], schema: StructType) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts.values())
+
+    def replace(self, parts: Mapping[int, str], schema: StructType, changed: DataFrame, key: list[str], spread: str, added: DataFrame) -> dict[int, str]:
+        """The folders after rows with a changed key went and ``added`` came; ``key`` names the columns of both, bucket key first."""
+        numbers = {r.n for r in changed.select(self.number(F.col(key[0]), F.lit(None).cast("long")).alias("n")).distinct().collect()}
+        touched = {n: path for n, path in parts.items() if n in numbers}
+        kept = self.read(touched, schema).join(changed.select(*key), key, "left_anti").select(*schema.fieldNames())
+        return {n: path for n, path in parts.items() if n not in numbers} | self.write(kept.unionByName(added.select(*schema.fieldNames())), key[0], spread)
+
+
 class Warehouse:
     """Stored tables of one data set: ``<root>/<dataset>/<layer>/<table>``.
 
-    Every write goes to a new version folder, and a log names the complete
-    versions. Readers of an older version keep their files, and a failed write
-    leaves the table as it was. Old versions stay until their owner removes them.
+    Every write goes to a new version folder, which Spark marks once it is complete,
+    so any number of jobs may write a table at once. Readers of an older version
+    keep their files, and a failed write leaves the table as it was. Old versions
+    stay until their owner removes them.
     """
 
     def __init__(self, spark: SparkSession, dataset: str, root: str | None = None, fmt: str = "parquet"):
@@ -145,19 +218,11 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = (),
               sort_within: Iterable[str] = (), min_files: int | None = None) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored rows."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        folder = self.path(layer, table)
-        rows = write_table(df, f"{folder}/{version}", self.fmt, partition_by, sort_within, self.spark, min_files)
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{folder}/log")
-        return rows
+        return write_table(df, f"{self.path(layer, table)}/{new_version()}", self.fmt, partition_by, sort_within, self.spark, min_files)
 
     def version(self, layer: str, table: str) -> str | None:
         """The last complete version of a table, if there is one."""
-        try:
-            log = self.spark.read.schema("version string").parquet(f"{self.path(layer, table)}/log")
-        except AnalysisException:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        return max(complete_versions(self.spark, self.path(layer, table)), default=None)
 
     def read(self, layer: str, table: str) -> DataFrame:
         version = self.version(layer, table)

@@ -48,12 +48,39 @@ def test_merge_restarts_resume_without_reapplying(spark, scratch_dir):
     again.run(lines, changes, max_batches=13)
     final = again.run(lines, changes)
     assert_same_rows(final.collect(), expected)
-    applied, _ = again.applied()
-    assert applied == {r.batch_id for r in changes.select("batch_id").distinct().collect()}
+    assert again.applied() == {r.batch_id for r in changes.select("batch_id").distinct().collect()}
     # Running again with nothing pending changes nothing.
     assert_same_rows(again.run(lines, changes).collect(), expected)
 
 
+def test_feeds_with_one_batch_each_in_any_order_equal_one_run(spark, scratch_dir):
+    lines = SourceSet(spark, data_dir("odd"))["src_lineitem"]
+    changes = jobs.read_changes(spark, data_dir("odd"))
+    changes = changes.withColumn("batch_id", F.col("batch_id") % 4)
+    expected = brute_merge(lines, changes).collect()
+    for order in ([0, 1, 2, 3], [3, 1, 0, 2]):
+        folder = os.path.join(scratch_dir, str(order[0]))
+        for batch in order:
+            # Each feed holds only its own batch, and a new driver applies it.
+            merge = BatchMerge(spark, folder, os.path.join(folder, "log"), buckets=4)
+            merged = merge.run(lines, changes.where(F.col("batch_id") == batch))
+        assert_same_rows(merged.collect(), expected)
+        # A batch that is sent again with one more row is applied again.
+        first = changes.where("batch_id = 3").limit(1).withColumns({"l_linenumber": F.lit(99), "change_op": F.lit(" upsert")})
+        again = merge.run(lines, changes.where("batch_id = 3").unionByName(first))
+        assert again.where("l_linenumber = 99").count() == 1 and again.count() == len(expected) + 1
+
+
+def test_a_small_change_leaves_other_buckets_alone(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    lines, changes = SourceSet(spark, folder)["src_lineitem"], jobs.read_changes(spark, folder)
+    merge = BatchMerge(spark, scratch_dir, os.path.join(scratch_dir, "log"), buckets=8)
+    before = {r.f for r in merge.run(lines, changes.where("false")).select(F.input_file_name().alias("f")).distinct().collect()}
+    one = changes.orderBy("l_orderkey").limit(1)
+    after = {r.f for r in merge.run(lines, one).select(F.input_file_name().alias("f")).distinct().collect()}
+    assert len(before) == 8 and len(after & before) == 7
+
+
 def test_compaction_counts_distinct_changes(spark):
     folder = data_dir("sf0.01")
     out = jobs.lineitem_change_compaction(spark, folder)

@@ -107,7 +107,7 @@ def test_quality_run_reads_the_stored_warehouse(spark):
 def test_missing_stored_table_triggers_a_build(spark):
     from stratum.sources.io import Warehouse
     ctx = RunContext(scale_label="never_built_fixture")
-    wh = Warehouse(spark, "never_built_fixture")
+    wh = Warehouse(spark, fixture_sources(spark).dataset_named("never_built_fixture"))
     assert not wh.exists("gold", "gold_monthly_kpis")
     out = jobs.warehouse_quality_run(spark, "unused", sources=fixture_sources(spark), ctx=ctx).collect()
     assert len(out) == 158 and wh.exists("gold", "gold_monthly_kpis")

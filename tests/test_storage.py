@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stratum.sources.io import SourceSet, Warehouse
@@ -24,6 +26,14 @@ def test_a_failed_write_keeps_the_table(spark, scratch_dir):
     assert wh.read("silver", "numbers").count() == 5
 
 
+def test_many_jobs_write_a_table_at_once(spark, scratch_dir):
+    wh = Warehouse(spark, "one", scratch_dir)
+    with ThreadPoolExecutor(8) as pool:
+        counts = list(pool.map(lambda n: wh.write(spark.range(n), "silver", "numbers").count(), range(1, 17)))
+    assert counts == list(range(1, 17))
+    assert wh.read("silver", "numbers").count() in counts
+
+
 def test_folders_with_one_name_are_different_data_sets(spark):
     assert SourceSet(spark, "/a/raw").dataset != SourceSet(spark, "/b/raw").dataset
 
