@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from stratum.context import RunContext
 from stratum.operators import checks as T
 from stratum.operators import rules as Q
-from stratum.operators.changes import BatchMerge, compact_changes
+from stratum.operators.changes import BatchMerge, compact_changes, version_history
+from stratum.plans import catalog as C
+from stratum.plans import insights as I
 from stratum.plans import monitoring as M
 from stratum.plans import quality as QS
+from stratum.plans import refresh as R
 from stratum.plans import reports as A
 from stratum.plans import warehouse as W
 from stratum.plans.warehouse import (
@@ -339,15 +342,14 @@ def quality_gold_report(spark: SparkSession, source_dir: str, sources: SourceSet
 
 def stored_warehouse(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
                      ctx: RunContext | None = None, rebuild: bool = False) -> dict[str, DataFrame]:
-    """The 21 stored tables of this data set, as the last full build left them.
+    """The 21 tables of this data set's last full build, whatever single-table jobs stored since.
 
-    When any table is not stored yet, or with ``rebuild=True``, the whole
-    warehouse is built first (see :func:`warehouse_build`).
+    Before the first one, or with ``rebuild=True``, the whole warehouse is built
+    (see :func:`warehouse_build`).
     """
     src, run, wh = _setup(spark, source_dir, sources, ctx)
-    if rebuild or not all(wh.exists(W.layer_of(t), t) for t in ALL_TABLES):
-        return build(ALL_TABLES, src, run, wh)
-    return {t: wh.read(W.layer_of(t), t) for t in ALL_TABLES}
+    record = {} if rebuild else W.in_force(wh).read()
+    return R.tables(spark, record) if record else W.build_all(src, run, wh)
 
 
 def warehouse_quality_run(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
@@ -458,6 +460,94 @@ def incremental_lineitem_merge(spark: SparkSession, source_dir: str, max_batches
     return merge.run(src["src_lineitem"], feed, max_batches).select(*LINE_COLUMNS)
 
 
+def refreshed_warehouse(spark: SparkSession, source_dir: str, max_batches: int | None = None, sources: SourceSet | None = None,
+                        changes: DataFrame | None = None, ctx: RunContext | None = None) -> tuple[dict[str, str], dict[str, str]]:
+    """Bring the built warehouse up to date with the change feed; the records of the build and of the tables after it."""
+    src, run, wh = _setup(spark, source_dir, sources, ctx)
+    if not W.in_force(wh).read():
+        W.build_all(src, run, wh)
+    feed = changes if changes is not None else read_changes(spark, source_dir)
+    return W.in_force(wh).read(), R.refresh(wh, feed, run, max_batches)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str, max_batches: int | None = None, sources: SourceSet | None = None,
+                                  changes: DataFrame | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Apply pending line corrections to the built warehouse; show each month's lines and revenue before and after all of them.
+
+    The refreshed tables stand beside the build, which stays as it was.
+    """
+    before, after = refreshed_warehouse(spark, source_dir, max_batches, sources, changes, ctx)
+    return R.restated_months(*(R.tables(spark, record, ["gold_monthly_kpis"])["gold_monthly_kpis"] for record in (before, after)))
+
+
+def warehouse_release(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
+                      changes: DataFrame | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Check the refreshed warehouse against the build, and release it if no check newly fails.
+
+    One record names the tables of a release, so readers (see
+    :func:`released_warehouse`) have all 21 of one build at any time.
+    """
+    before, after = refreshed_warehouse(spark, source_dir, None, sources, changes, ctx)
+    _, _, wh = _setup(spark, source_dir, sources, ctx)
+    return R.release(wh, before, after)
+
+
+def released_warehouse(spark: SparkSession, source_dir: str, sources: SourceSet | None = None, ctx: RunContext | None = None) -> dict[str, DataFrame]:
+    """The 21 tables of the release in force."""
+    _, _, wh = _setup(spark, source_dir, sources, ctx)
+    return R.tables(spark, W.in_force(wh, "released").read())
+
+
+def lineitem_version_history(spark: SparkSession, source_dir: str, sources: SourceSet | None = None,
+                             changes: DataFrame | None = None) -> DataFrame:
+    """Store every version of each line over all change batches, and return them."""
+    src, _, wh = _setup(spark, source_dir, sources)
+    feed = changes if changes is not None else read_changes(spark, source_dir)
+    return wh.write(version_history(src["src_lineitem"], feed), "history", "lineitem_versions")
+
+
+# ----- questions of sales and supply ---------------------------------------------------
+
+def order_delay_attribution(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
+    """Per supplier how often it alone held up a shared order."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.order_delay_attribution(src["src_lineitem"])
+
+
+def inventory_cover(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(1998, 12, 31), days: int = 365,
+                    sources: SourceSet | None = None) -> DataFrame:
+    """Days for which each supplier's stock of a part lasts, and what ships without stock."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.inventory_cover(src["src_partsupp"], src["src_lineitem"], as_of, days)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
+    """Retention and lifetime value of customers by the month of their first order."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.customer_cohort_retention(src["src_orders"])
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str, year: int = 1997, sources: SourceSet | None = None) -> DataFrame:
+    """Monthly revenue of a year per customer region, forecast from the orders before it."""
+    return I.revenue_forecast(_lazy(spark, source_dir, sources, ["silver_lineitem"])["silver_lineitem"], year)
+
+
+# ----- named tables -----------------------------------------------------------------------
+
+def catalog_warehouse_build(spark: SparkSession, source_dir: str, source_schema: str | None = None,
+                            schemas: dict[str, str] | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Build the warehouse from the named tables of ``source_schema`` into named tables; report their rows.
+
+    Without a schema, the files of ``source_dir`` are first named in one of their
+    own. ``schemas`` may rename the target schemas bronze, silver and gold.
+    """
+    src, run, _ = _setup(spark, source_dir, None, ctx)
+    if source_schema is None:
+        source_schema = "raw_" + "".join(c if c.isalnum() else "_" for c in src.dataset)
+        C.register_sources(spark, source_dir, source_schema)
+    return row_counts(C.build_named(spark, source_schema, run, schemas), ALL_TABLES, with_layer=True)
+
+
 # ----- streams ------------------------------------------------------------------------
 
 def lineitem_stream_ingest(spark: SparkSession, source_dir: str, files: str | None = None,

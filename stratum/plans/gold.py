@@ -472,13 +472,17 @@ def monthly_aggregates(lineitem: DataFrame) -> DataFrame:
 
 
 def gold_monthly_kpis(lineitem: DataFrame, ctx: RunContext) -> DataFrame:
-    """Monthly KPIs by order month with month-over-month growth.
+    """Monthly KPIs by order month with month-over-month growth."""
+    return with_growth(monthly_aggregates(lineitem), ctx)
+
+
+def with_growth(m: DataFrame, ctx: RunContext) -> DataFrame:
+    """Ratios and growth for one row of aggregates per month.
 
     "Previous" is the previous present month: a month without lines is
     skipped. The lag runs over the already aggregated months (one row per
     month), so its single-partition window is tiny at any scale.
     """
-    m = monthly_aggregates(lineitem)
     m = m.withColumns(previous_period("report_month", ["net_revenue", "total_orders", "active_customers",
                                                        "on_time_delivery_rate"]))
     net = F.col("net_revenue")

@@ -17,7 +17,7 @@ from stratum.context import RunContext
 from stratum.plans import bronze as B
 from stratum.plans import gold as G
 from stratum.plans import silver as S
-from stratum.sources.io import Warehouse
+from stratum.sources.io import Records, Warehouse
 from stratum.sources.schemas import SOURCES
 
 BRONZE_ORDER = ["bronze_" + s[len("src_"):] for s in SOURCES]
@@ -147,10 +147,22 @@ def row_counts(tables: Mapping[str, DataFrame], names: list[str], with_layer: bo
     return out
 
 
+def in_force(wh: Warehouse, name: str = "built") -> Records:
+    """The record of which folders hold the tables of one build, such as the last full one."""
+    return Records(wh.spark, f"{wh.root}/{wh.dataset}/in_force/{name}")
+
+
+def build_all(sources: Mapping[str, DataFrame], ctx: RunContext, wh: Warehouse, grain: str = "joined") -> dict[str, DataFrame]:
+    """Store all 21 tables, then put them in force together. Until then readers have those of the build before."""
+    built = build(ALL_TABLES, sources, ctx, wh, grain)
+    in_force(wh).write({t: wh.written[t] for t in ALL_TABLES})
+    return built
+
+
 def warehouse_build(sources: Mapping[str, DataFrame], ctx: RunContext, wh: Warehouse,
                     grain: str = "joined") -> DataFrame:
     """Rebuild all 21 tables and report the stored row count of each."""
-    built = build(ALL_TABLES, sources, ctx, wh, grain)
+    built = build_all(sources, ctx, wh, grain)
     return row_counts(built, ALL_TABLES, with_layer=True)
 
 

@@ -211,6 +211,7 @@ class Warehouse:
         self.dataset = dataset
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self.fmt = fmt
+        self.written: dict[str, str] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{self.dataset}/{layer}/{table}"
@@ -218,7 +219,10 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = (),
               sort_within: Iterable[str] = (), min_files: int | None = None) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored rows."""
-        return write_table(df, f"{self.path(layer, table)}/{new_version()}", self.fmt, partition_by, sort_within, self.spark, min_files)
+        path = f"{self.path(layer, table)}/{new_version()}"
+        rows = write_table(df, path, self.fmt, partition_by, sort_within, self.spark, min_files)
+        self.written[table] = path
+        return rows
 
     def version(self, layer: str, table: str) -> str | None:
         """The last complete version of a table, if there is one."""
