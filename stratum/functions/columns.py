@@ -44,10 +44,6 @@ def split_token(s: ColumnLike, i: int, sep: str = " ") -> Column:
     return F.get(F.split(_c(s), sep, -1), F.lit(i - 1))
 
 
-def fill_unknown(s: ColumnLike, label: str = "UNKNOWN") -> Column:
-    return F.coalesce(_c(s), F.lit(label))
-
-
 # ----- dates ----------------------------------------------------------------
 
 def calendar_parts(d: ColumnLike, prefix: str) -> list[Column]:

@@ -24,6 +24,7 @@ from stratum.operators import checks as T
 from stratum.operators import rules as Q
 from stratum.operators.changes import BatchMerge, compact_changes, version_history
 from stratum.plans import catalog as C
+from stratum.plans import gold as G
 from stratum.plans import insights as I
 from stratum.plans import monitoring as M
 from stratum.plans import quality as QS
@@ -35,7 +36,6 @@ from stratum.plans.warehouse import (
     BRONZE_ORDER,
     GOLD_ORDER,
     SILVER_ORDER,
-    ancestors,
     build,
     lazy_tables,
     row_counts,
@@ -183,7 +183,18 @@ def _gold_one(table: str, grain: str = "joined"):
     return job
 
 
-gold_customer_analytics = _gold_one("gold_customer_analytics")
+def gold_customer_analytics(spark: SparkSession, source_dir: str, sources: SourceSet | None = None, ctx: RunContext | None = None,
+                            year_basis: str = "elapsed") -> DataFrame:
+    """gold_customer_analytics from the raw sources (joined grain).
+
+    ``year_basis`` says what orders per year are divided by: "elapsed" years or
+    "calendar" years touched.
+    """
+    src, run, _ = _setup(spark, source_dir, sources, ctx)
+    silver = lazy_tables(src, run, ["silver_lineitem"])
+    return G.gold_customer_analytics(*(silver[t] for t in ("silver_customer", "silver_orders", "silver_lineitem")), run, year_basis=year_basis)
+
+
 gold_customer_analytics_entity_grain = _gold_one("gold_customer_analytics", "entity")
 gold_sales_analytics = _gold_one("gold_sales_analytics")
 gold_supplier_performance = _gold_one("gold_supplier_performance")
@@ -372,11 +383,10 @@ def quality_score_summary(spark: SparkSession, source_dir: str, sources: SourceS
 # ----- business rules ---------------------------------------------------------------
 
 def _rule(name: str, fn, tables: list[str]):
-    def job(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
-        t = _lazy(spark, source_dir, sources, tables)
-        return fn(t)
+    def job(spark: SparkSession, source_dir: str, sources: SourceSet | None = None, **bounds) -> DataFrame:
+        return fn(_lazy(spark, source_dir, sources, tables), **bounds)
     job.__name__ = name
-    job.__doc__ = f"Violations of the {name.replace('_', ' ')} rule on silver data."
+    job.__doc__ = f"Violations of the {name.replace('_', ' ')} rule on silver data. Range rules take their bounds as ``lo`` and ``hi``."
     return job
 
 
@@ -392,12 +402,12 @@ receipt_date_logic_check = _rule("receipt_date_logic_check", lambda t: Q.receipt
 commit_date_logic_check = _rule("commit_date_logic_check", lambda t: Q.commit_date_logic(t["silver_lineitem"]),
                                 ["silver_lineitem"])
 discount_rate_range_check = _rule("discount_rate_range_check",
-                                  lambda t: Q.discount_rate_range(t["silver_lineitem"]), ["silver_lineitem"])
-tax_rate_range_check = _rule("tax_rate_range_check", lambda t: Q.tax_rate_range(t["silver_lineitem"]),
+                                  lambda t, **bounds: Q.discount_rate_range(t["silver_lineitem"], **bounds), ["silver_lineitem"])
+tax_rate_range_check = _rule("tax_rate_range_check", lambda t, **bounds: Q.tax_rate_range(t["silver_lineitem"], **bounds),
                              ["silver_lineitem"])
 profit_margin_logic_check = _rule("profit_margin_logic_check",
-                                  lambda t: Q.profit_margin_logic(t["silver_partsupp"]), ["silver_partsupp"])
-order_date_range_check = _rule("order_date_range_check", lambda t: Q.date_range(t["silver_orders"]),
+                                  lambda t, **bounds: Q.profit_margin_logic(t["silver_partsupp"], **bounds), ["silver_partsupp"])
+order_date_range_check = _rule("order_date_range_check", lambda t, **bounds: Q.date_range(t["silver_orders"], **bounds),
                                ["silver_orders"])
 customer_nation_consistency_check = _rule(
     "customer_nation_consistency_check", lambda t: Q.customer_nation_consistency(t["silver_customer"]),
@@ -407,7 +417,7 @@ orphaned_lines_check = _rule("orphaned_lines_check",
 partsupp_uniqueness_check = _rule("partsupp_uniqueness_check",
                                   lambda t: Q.partsupp_uniqueness(t["silver_partsupp"]), ["silver_partsupp"])
 quantity_reasonableness_check = _rule("quantity_reasonableness_check",
-                                      lambda t: Q.quantity_reasonableness(t["silver_lineitem"]), ["silver_lineitem"])
+                                      lambda t, **bounds: Q.quantity_reasonableness(t["silver_lineitem"], **bounds), ["silver_lineitem"])
 revenue_consistency_check = _rule("revenue_consistency_check",
                                   lambda t: Q.revenue_consistency(t["silver_lineitem"]), ["silver_lineitem"])
 

@@ -1,13 +1,8 @@
 """Reusable relational steps: lineage, filters, lookups, grouping, windows, top-k.
 
 Each helper is a thin composition of DataFrame calls so that Catalyst sees one
-declarative plan. Joins name no physical strategy except ``broadcast=True``,
-which callers pass only for tables whose size is fixed by the domain (regions
-and nations), and even then the table is broadcast only after counting that
-it holds at most :data:`BROADCAST_ROW_LIMIT` rows; a larger one is joined
-normally. Every other join is left to adaptive execution, which switches to a
-broadcast at run time when the measured side is small and splits skewed
-partitions otherwise.
+declarative plan. Joins name no physical strategy: Spark broadcasts a side whose
+size allows it and splits skewed partitions of the others.
 """
 
 from __future__ import annotations
@@ -22,11 +17,6 @@ from stratum.context import RunContext
 LINEAGE = ["_bronze_created_at", "_scale_factor", "_source_system"]
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
-    """Select columns under new names, in mapping order."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def stamp_lineage(df: DataFrame, ctx: RunContext) -> DataFrame:
     """Add the three bronze lineage columns: load time, dataset label and origin label."""
     return df.withColumns({
@@ -52,36 +42,19 @@ def keep_valid(df: DataFrame, *rules: Column) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-# Most rows a lookup table may hold to be broadcast on request. Regions and
-# nations hold 5 and 25 rows by definition; the bound leaves room for repeated
-# rows while keeping every broadcast copy small.
-BROADCAST_ROW_LIMIT = 10_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` holds at most ``max_rows`` (default :data:`BROADCAST_ROW_LIMIT`)
-    rows; reads at most one row more."""
-    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
 def lookup_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
-                cols: Mapping[str, str], matched_as: str | None = None,
-                broadcast: bool = False) -> DataFrame:
+                cols: Mapping[str, str], matched_as: str | None = None) -> DataFrame:
     """Left lookup from ``child`` into ``parent``.
 
     Adds ``cols`` (output name -> parent column) and, with ``matched_as``, a
     boolean column that is true when a parent row matched. A child row that
     matches k parent rows appears k times; an unmatched one appears once with
-    NULL lookups. ``broadcast=True`` broadcasts the parent when
-    :func:`fits_broadcast` confirms its size.
+    NULL lookups.
     """
     picked = [F.col(parent_key).alias("__lk")] + [F.col(src).alias(out) for out, src in cols.items()]
     if matched_as:
         picked.append(F.lit(True).alias(matched_as))
     right = parent.select(*picked)
-    if broadcast and fits_broadcast(right):
-        right = F.broadcast(right)
     joined = child.join(right, child[child_key] == right["__lk"], "left").drop("__lk")
     return joined
 
@@ -93,16 +66,6 @@ def anti_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: s
         keys, F.col(child_key) == F.col("__ak"), "left_anti")
 
 
-def composite_key_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
-                       how: str = "left") -> DataFrame:
-    """Join on several key pairs (left column, right column)."""
-    cond = None
-    for lk, rk in keys:
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
 def group_with_unknown(df: DataFrame, keys: Sequence[str], label: str = "UNKNOWN") -> list[Column]:
     """Grouping columns with NULL replaced by ``label``."""
     return [F.coalesce(F.col(k), F.lit(label)).alias(k) for k in keys]
@@ -125,7 +88,3 @@ def top_k(df: DataFrame, by: str, n: int, tiebreak: Sequence[str] = (), ascendin
     """
     order = [F.col(by).asc() if ascending else F.col(by).desc()] + [F.col(t).asc() for t in tiebreak]
     return df.orderBy(*order).limit(n)
-
-
-def sort_rows(df: DataFrame, *keys: Column | str) -> DataFrame:
-    return df.orderBy(*keys)

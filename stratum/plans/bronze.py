@@ -18,40 +18,3 @@ from stratum.sources.schemas import SOURCES
 def bronze_table(src: DataFrame, source_table: str, ctx: RunContext) -> DataFrame:
     """Declared columns of ``source_table`` in source order, then the lineage columns."""
     return stamp_lineage(conform(src, SOURCES[source_table], source_table), ctx)
-
-
-def bronze_region(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_region", ctx)
-
-
-def bronze_nation(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_nation", ctx)
-
-
-def bronze_customer(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_customer", ctx)
-
-
-def bronze_supplier(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_supplier", ctx)
-
-
-def bronze_part(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_part", ctx)
-
-
-def bronze_partsupp(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_partsupp", ctx)
-
-
-def bronze_orders(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_orders", ctx)
-
-
-def bronze_lineitem(src: DataFrame, ctx: RunContext) -> DataFrame:
-    return bronze_table(src, "src_lineitem", ctx)
-
-
-def bronze_layer(sources, ctx: RunContext) -> dict[str, DataFrame]:
-    """All eight bronze tables, keyed by bronze table name."""
-    return {"bronze_" + name[len("src_"):]: bronze_table(sources[name], name, ctx) for name in SOURCES}

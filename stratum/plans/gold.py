@@ -515,18 +515,3 @@ def with_growth(m: DataFrame, ctx: RunContext) -> DataFrame:
 
 GOLD_ORDER = ["gold_customer_analytics", "gold_sales_analytics", "gold_supplier_performance",
               "gold_regional_analysis", "gold_monthly_kpis"]
-
-
-def gold_layer(silver: dict[str, DataFrame], ctx: RunContext, grain: str = "joined") -> dict[str, DataFrame]:
-    """The five marts from the silver tables."""
-    s = silver
-    return {
-        "gold_customer_analytics": gold_customer_analytics(s["silver_customer"], s["silver_orders"],
-                                                           s["silver_lineitem"], ctx, grain),
-        "gold_sales_analytics": gold_sales_analytics(s["silver_lineitem"], ctx),
-        "gold_supplier_performance": gold_supplier_performance(s["silver_supplier"], s["silver_partsupp"],
-                                                               s["silver_lineitem"], ctx, grain),
-        "gold_regional_analysis": gold_regional_analysis(s["silver_lineitem"], s["silver_customer"],
-                                                         s["silver_partsupp"], ctx),
-        "gold_monthly_kpis": gold_monthly_kpis(s["silver_lineitem"], ctx),
-    }

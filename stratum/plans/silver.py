@@ -61,7 +61,7 @@ def silver_nation(bronze: DataFrame, region: DataFrame, ctx: RunContext) -> Data
     """Nations with their region name and orphan flags."""
     b = keep_valid(bronze, F.col("n_nationkey").isNotNull())
     j = lookup_join(b, region, "n_regionkey", "region_key", {"__region_name": "region_name"},
-                    matched_as="__r_hit", broadcast=True)
+                    matched_as="__r_hit")
     return j.select(
         F.col("n_nationkey").alias("nation_key"),
         clean_code("n_name").alias("nation_name"),
@@ -81,7 +81,7 @@ def _party(bronze: DataFrame, nation: DataFrame, ctx: RunContext, p: str, who: s
     b = keep_valid(bronze, F.col(key).isNotNull())
     j = lookup_join(b, nation, f"{p}_nationkey", "nation_key",
                     {"__nation_name": "nation_name", "__region_name": "region_name"},
-                    matched_as="__n_hit", broadcast=True)
+                    matched_as="__n_hit")
     bal = F.col(f"{p}_acctbal")
     cols = [
         F.col(key).alias(f"{who}_key"),
@@ -352,29 +352,3 @@ def silver_lineitem(bronze: DataFrame, orders: DataFrame, part: DataFrame, suppl
 
 SILVER_ORDER = ["silver_region", "silver_nation", "silver_customer", "silver_supplier", "silver_part",
                 "silver_partsupp", "silver_orders", "silver_lineitem"]
-
-# Bronze input of each silver table.
-SILVER_INPUT = {name: "bronze_" + name[len("silver_"):] for name in SILVER_ORDER}
-
-
-def silver_layer(bronze: dict[str, DataFrame], ctx: RunContext, stored=None) -> dict[str, DataFrame]:
-    """All eight silver tables from the bronze tables, parents before children.
-
-    ``stored`` may be a callable (name, DataFrame) -> DataFrame that persists a
-    table and returns it read back; children then read the stored parents.
-    """
-    keep = stored or (lambda name, df: df)
-    out: dict[str, DataFrame] = {}
-    out["silver_region"] = keep("silver_region", silver_region(bronze["bronze_region"], ctx))
-    out["silver_nation"] = keep("silver_nation", silver_nation(bronze["bronze_nation"], out["silver_region"], ctx))
-    out["silver_customer"] = keep("silver_customer",
-                                  silver_customer(bronze["bronze_customer"], out["silver_nation"], ctx))
-    out["silver_supplier"] = keep("silver_supplier",
-                                  silver_supplier(bronze["bronze_supplier"], out["silver_nation"], ctx))
-    out["silver_part"] = keep("silver_part", silver_part(bronze["bronze_part"], ctx))
-    out["silver_partsupp"] = keep("silver_partsupp", silver_partsupp(
-        bronze["bronze_partsupp"], out["silver_part"], out["silver_supplier"], ctx))
-    out["silver_orders"] = keep("silver_orders", silver_orders(bronze["bronze_orders"], out["silver_customer"], ctx))
-    out["silver_lineitem"] = keep("silver_lineitem", silver_lineitem(
-        bronze["bronze_lineitem"], out["silver_orders"], out["silver_part"], out["silver_supplier"], ctx))
-    return out

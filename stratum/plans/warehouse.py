@@ -38,6 +38,9 @@ def layer_of(table: str) -> str:
     return table.split("_", 1)[0]
 
 
+# Sources whose repeated rows are copies of one entity, with their keys.
+ENTITY_KEYS = {"src_customer": "c_custkey", "src_supplier": "s_suppkey", "src_part": "p_partkey", "src_orders": "o_orderkey"}
+
 # Inputs of each warehouse table (sources for bronze, tables for the rest).
 DEPENDS: dict[str, list[str]] = {
     **{b: [] for b in BRONZE_ORDER},
@@ -59,9 +62,17 @@ DEPENDS: dict[str, list[str]] = {
 
 def model_builders(sources: Mapping[str, DataFrame], ctx: RunContext,
                    grain: str = "joined") -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
-    """For each table, a function of its built inputs that returns its rows."""
+    """For each table, a function of its built inputs that returns its rows.
+
+    At the entity grain, copies of customers, suppliers, parts and orders count
+    once, so lookups repeat no offer or line. Offers and lines keep their own repeats.
+    """
+    def source(name: str) -> DataFrame:
+        once = grain == "entity" and name in ENTITY_KEYS
+        return sources[name].dropDuplicates([ENTITY_KEYS[name]]) if once else sources[name]
+
     builders: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
-        "bronze_" + src[len("src_"):]: (lambda d, src=src: B.bronze_table(sources[src], src, ctx))
+        "bronze_" + src[len("src_"):]: (lambda d, src=src: B.bronze_table(source(src), src, ctx))
         for src in SOURCES
     }
     builders.update({

@@ -129,7 +129,4 @@ SOURCES: dict[str, StructType] = {
 
 CHANGE_FEED = "lineitem_delta"
 
-# Bronze table name for each source.
-BRONZE_NAMES: dict[str, str] = {src: "bronze_" + src[len("src_"):] for src in SOURCES}
-
 LINE_COLUMNS: list[str] = LINEITEM.fieldNames()

@@ -106,3 +106,14 @@ def test_regional_analysis_equals_literal_join(spark):
         "domestic_trade_value", "on_time_delivery_rate", "building_segment_revenue", "avg_supply_cost",
         "avg_profit_margin")
     assert_same_rows(mine.collect(), brute.collect(), digits=5)
+
+
+def test_entity_grain_totals_equal_the_sources(spark):
+    """Repeated suppliers, parts and orders multiply neither stock nor sales; repeated offers and lines count."""
+    sources = SourceSet(spark, data_dir("odd"))
+    mart = lazy_tables(sources, CTX, ["gold_supplier_performance"], "entity")["gold_supplier_performance"]
+    stock = sources["src_partsupp"].where("ps_availqty >= 0 and ps_supplycost > 0").groupBy("ps_suppkey").agg(F.sum("ps_availqty"))
+    sold = sources["src_lineitem"].where("l_orderkey is not null and l_quantity > 0 and l_extendedprice > 0 and l_shipdate <= l_receiptdate").groupBy("l_suppkey").agg(F.sum("l_quantity"))
+    for column, totals in (("total_inventory", stock), ("total_quantity_sold", sold)):
+        got, want = {r[0]: r[1] for r in mart.select("supplier_key", column).collect()}, dict(map(tuple, totals.collect()))
+        assert got == {k: want.get(k) for k in got} and len(got) == 50

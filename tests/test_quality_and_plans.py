@@ -111,19 +111,3 @@ def test_missing_stored_table_triggers_a_build(spark):
     assert not wh.exists("gold", "gold_monthly_kpis")
     out = jobs.warehouse_quality_run(spark, "unused", sources=fixture_sources(spark), ctx=ctx).collect()
     assert len(out) == 158 and wh.exists("gold", "gold_monthly_kpis")
-
-
-def test_broadcast_only_after_size_check(spark, monkeypatch):
-    import stratum.operators.relational as R
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    assert R.fits_broadcast(small, 10) and not R.fits_broadcast(big, 10)
-    child = spark.range(100).withColumnRenamed("id", "c")
-
-    def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()
-
-    assert hinted(R.lookup_join(child, small, "c", "k", {"v": "k"}, broadcast=True))
-    monkeypatch.setattr(R, "BROADCAST_ROW_LIMIT", 3)
-    joined = R.lookup_join(child, small, "c", "k", {"v": "k"}, broadcast=True)
-    assert not hinted(joined) and joined.count() == 100
