@@ -11,7 +11,7 @@ as they are parts of a text.
 Lines in menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments, known by their element or by whole names in class, id and role, don't
 count. A name never hides an article element, the only articles of a page or most
-of its text.
+of its text. Of a page with a single article, nothing outside it counts.
 A null or empty page, or one without any text, gives an empty text.
 """
 
@@ -36,20 +36,37 @@ _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption c
 #: What can be the content region; the root has no name.
 _REGIONS = frozenset(("", "body", "main", "article", "div", "center"))
 #: Names in class, id or role that mark what is not the article. Names such as no-sidebar or category-social say nothing of the kind.
-_WORD = (
-    r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|complementary|contentinfo|footer|masthead|topbar|toolbar|"
-    r"cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*|trending|widget|comments?|commentlist|disqus|"
-    r"replies|respond|pagination|pager|skip|copyright|legal|disclaimer|hidden)"
+_ASIDE_WORDS = frozenset(
+    "ad ads adsense banner nav navbar navigation menu breadcrumb breadcrumbs sidebar aside complementary contentinfo footer masthead topbar toolbar cookie cookies consent gdpr notice alert popup modal "
+    "overlay newsletter subscribe signup login search share sharing social related trending widget comment comments commentlist disqus replies respond pagination pager skip copyright legal disclaimer hidden".split()
 )
-_ASIDE = re.compile(rf"(?:(?:site|page|main|top|bottom|left|right|post|article)[-_])?{_WORD}(?:[-_]+(?:{_WORD}|area|bar|box|buttons?|links?|list|form|posts?|articles?|section|container|wrapper|left|right|top|bottom|\d+))*")
-_HEADER = re.compile(r"(?:site-?|page-?)?header")
+_ASIDE_STARTS = ("advert", "sponsor", "promo", "recommend")
+#: Words that may stand before or after those.
+_PLACES = frozenset("site page main top bottom left right post article".split())
+_PARTS = frozenset("area bar box button buttons link links list form post posts article articles section container wrapper left right top bottom".split())
+_HEADERS = frozenset(("header", "siteheader", "pageheader", "site-header", "page-header"))
+#: Elements that hold one line and end where any other block begins or ends.
+_ONE_LINE = frozenset("p h1 h2 h3 h4 h5 h6 dt pre figcaption caption summary address legend".split())
 _SPACES = re.compile(r"\s+")
 
 
+def _is_aside(name: str) -> bool:
+    """Whether all words of a class, id or role speak of something beside the article."""
+    first, *others = re.split("[-_]+", name)
+    if first in _PLACES and others:
+        first, *others = others
+    return (first in _ASIDE_WORDS or first.startswith(_ASIDE_STARTS)) and all(w in _ASIDE_WORDS or w in _PARTS or w.isdigit() or w.startswith(_ASIDE_STARTS) for w in others)
+
+
+def _names(attrs: dict[str, str]) -> list[str]:
+    return " ".join(attrs.get(k, "") for k in ("class", "id", "role")).split()
+
+
 class _Element:
-    __slots__ = ("parent", "tag", "skipped", "named", "inside", "depth", "mass")
+    __slots__ = ("parent", "tag", "skipped", "named", "inside", "in_form", "depth", "mass")
 
-    def __init__(self, parent: _Element | None, tag: str, skipped: bool, named: bool, inside: bool):
+    def __init__(self, parent: _Element | None, tag: str, skipped: bool, named: bool, inside: bool, in_form: bool = False):
+        self.in_form = in_form  # skipped for nothing but a form around it
         self.parent, self.tag, self.skipped, self.named, self.inside = parent, tag, skipped, named, inside
         self.depth, self.mass = parent.depth + 1 if parent else 0, 0.0
 
@@ -64,29 +81,44 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, _Element, bool]] = []
         self.parts: list[str] = []
         self.tags, self.heading = 0, False
+        self.line: _Element | None = None  # a paragraph or the like with a name
+        self.muted: list[str] = []  # open tags from a named inline element on
 
     def end_line(self) -> None:
         if self.parts and (text := _SPACES.sub(" ", "".join(self.parts)).strip()):
-            self.lines.append((text, self.tags, self.at, self.heading))
+            self.lines.append((text, self.tags, self.line or self.at, self.heading))
             self.tags = 0
         self.parts.clear()
+        self.line = None
+        self.muted.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
-        if tag not in _BLOCKS and tag not in _CONTAINERS:
+        named = {k: (v or "").lower() for k, v in attrs}
+        aside = tag not in ("html", "body", "main", "article") and any(map(_is_aside, _names(named)))
+        if tag not in _BLOCKS:
+            if tag not in _VOID and (self.muted or aside):
+                self.muted.append(tag)
             return
         self.end_line()
         self.heading = tag == "h1"
-        if tag in _VOID or tag not in _CONTAINERS:
+        if tag in _VOID:
+            return
+        if tag in _ONE_LINE:
+            self.line = _Element(self.at, tag, self.at.skipped, True, self.at.inside) if aside else None
+            return
+        if tag not in _CONTAINERS and not aside:
             return
-        named = {k: (v or "").lower() for k, v in attrs}
-        names = " ".join(named.get(k, "") for k in ("class", "id", "role")).split()
         inside = self.at.inside or tag in ("article", "main")
-        skipped = self.at.skipped or tag in _SKIPPED or tag == "header" and not inside or "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
-        aside = tag not in ("body", "main", "article") and any(_ASIDE.fullmatch(n) or not inside and _HEADER.fullmatch(n) for n in names)
-        self.at = _Element(self.at, tag, skipped, aside, inside)
+        hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
+        # Some pages are one large form, with the article in it.
+        around = self.at.skipped and not (tag in ("article", "main") and self.at.in_form)
+        skipped = around or tag in _SKIPPED or tag == "header" and not inside or hidden
+        aside = aside or tag not in ("main", "article") and not inside and not _HEADERS.isdisjoint(_names(named))
+        form = (self.at.in_form if around else tag == "form") and not hidden and (tag == "form" or tag not in _SKIPPED)
+        self.at = _Element(self.at, tag, skipped, aside, inside, form)
         if tag in ("article", "main") and not skipped:
             self.articles.append(self.at)
 
@@ -98,10 +130,13 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in _BLOCKS:
+            if tag in self.muted:
+                while self.muted.pop() != tag:
+                    pass
             return
         self.end_line()
         self.heading = False
-        if tag in _CONTAINERS:
+        if tag in _CONTAINERS or tag == self.at.tag:
             at = self.at
             while at.parent and at.tag != tag:
                 at = at.parent
@@ -109,7 +144,7 @@ class _Lines(HTMLParser):
                 self.at = at.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.at.skipped:
+        if not self.at.skipped and not self.muted:
             self.parts.append(data)
 
 
@@ -143,6 +178,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser.close()
     parser.end_line()
     lines = _shown(parser)
+    articles = {a for a in parser.articles if a.tag == "article" and not any(e.tag == "article" for e in _ancestors(a)[1:])}
+    if len(held := articles & {e for x in lines for e in _ancestors(x[2])}) == 1:
+        lines = [x for x in lines if held & set(_ancestors(x[2]))]
     if not lines:
         return ""
     sizes = np.array([len(x[0]) for x in lines], float)
