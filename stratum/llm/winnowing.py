@@ -93,11 +93,12 @@ def compare_edits(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> Da
 
     The edited text has its last third, rounded down, replaced by as many
     characters from the start of the next document in falling order of doc_id
-    (after the last one: the first). Only neighbouring rows are held at a time.
+    (after the last one: the first). ``positions`` are those of the document's own
+    fingerprint. Only neighbouring rows are held at a time.
     """
 
-    names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+    names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions"]
+    types = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2, pa.list_(pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -106,15 +107,15 @@ def compare_edits(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> Da
             for i in range(len(batch)):
                 doc_id, text, at, guest = (column[i].as_py() for column in batch.columns)
                 text = text or ""
-                hashes = winnow(text, gram, window)[1]
+                positions, hashes = winnow(text, gram, window)
                 if before is not None and before[3] == at:
-                    own_id, own, own_hashes, _ = before
+                    own_id, own, own_hashes, _, own_positions = before
                     cut = len(own) // 3
                     edited = own[: len(own) - cut] + text[:cut]
                     edited_hashes = winnow(edited, gram, window)[1]
-                    out.append((own_id, len(own), edited, written(own_hashes), written(edited_hashes), likeness(own_hashes, edited_hashes), likeness(own_hashes, hashes)))
-                before = None if guest else (doc_id, text, hashes, at)
+                    out.append((own_id, len(own), edited, written(own_hashes), written(edited_hashes), likeness(own_hashes, edited_hashes), likeness(own_hashes, hashes), own_positions))
+                before = None if guest else (doc_id, text, hashes, at, positions)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], kind) for i, kind in enumerate(types)], names=names)
 
-    schema = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, positions array<long>"
     return next_documents(docs).select("doc_id", "text", "run", "guest").mapInArrow(run, schema)
