@@ -8,11 +8,13 @@ Every job takes the session and the folder and returns its result. Tables:
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import byte_bpe, main_text, phrases, ptolemaic_clusters, quality_rules, repeated_lines, repeated_passages, sequence_packing, shards, toxicity, vector_graph, weighted_minhash, winnowing
+from stratum.llm.shared import shared_root
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,14 +71,15 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread all documents over eight shards of near-equal bytes."""
-    return shards.shard_documents(_read(spark, folder, "documents"))
+    """Spread all documents over eight shards of near-equal bytes. The slot map of a folder is kept, so later loads move few documents."""
+    maps = f"{shared_root(spark)}/slot-maps/{zlib.crc32(folder.encode()):08x}"
+    return shards.shard_documents(_read(spark, folder, "documents"), maps)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and an edited copy of it, and tell how alike they are."""
     compared = winnowing.compare_edits(_read(spark, folder, "documents"))
-    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions")
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.sources.io import Records
+
 SLOTS = 4096
-_MAP = "version int, slot int, shard int"
 
 
 def in_slots(rows: DataFrame, key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
@@ -53,14 +54,14 @@ def rebalanced(old: dict[int, int], loads: dict[int, int], shards: int) -> dict[
     return out
 
 
-def write_map(spark: SparkSession, slot_map: dict[int, int], folder: str, version: int) -> None:
-    """Store a map as a new version; an existing version is never replaced."""
-    spark.createDataFrame([(version, *x) for x in sorted(slot_map.items())], _MAP).coalesce(1).write.parquet(f"{folder}/version-{version}")
-
-
-def read_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
-    """A stored map; its size is the number of slots."""
-    return {r.slot: r.shard for r in spark.read.schema(_MAP).parquet(f"{folder}/version-{version}").collect()}
+def slot_map(maps: Records, loads: dict[int, int], shards: int, slots: int = SLOTS) -> dict[int, int]:
+    """The stored map, edited for these loads and shards and stored as a new version if that moves a slot; the first time a new one."""
+    stored = {int(slot): int(shard) for slot, shard in maps.read().items()}
+    fits = len(stored) == slots and max(stored.values()) < shards
+    found = rebalanced(stored, loads, shards) if fits else first_map(loads, shards, slots)
+    if found != stored:
+        maps.write({str(slot): str(shard) for slot, shard in found.items()})
+    return found
 
 
 def place_in_shards(rows: DataFrame, slot_map: dict[int, int], loads: DataFrame, order: list[str]) -> DataFrame:
@@ -73,11 +74,16 @@ def place_in_shards(rows: DataFrame, slot_map: dict[int, int], loads: DataFrame,
     return numbered.join(F.broadcast(begins), "virtual_slot").withColumn("slot", (F.col("begins") + F.col("number")).cast("long")).drop("begins", "number")
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, slots: int = SLOTS) -> DataFrame:
-    """Spread documents over shards of near-equal bytes. A document's size is its UTF-8 bytes plus one; a null text has none."""
+def shard_documents(docs: DataFrame, maps: str, shards: int = 8, slots: int = SLOTS) -> DataFrame:
+    """Spread documents over shards of near-equal bytes by the slot map that ``maps`` holds.
+
+    A document's size is its UTF-8 bytes plus one; a null text has none. Repeated
+    rows have places of their own. A second run on grown data moves only the slots
+    that even out the shards.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = in_slots(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")), slots=slots)
     loads = docs.sparkSession.createDataFrame(slot_loads(rows).collect(), "virtual_slot int, bytes long, rows long")
-    slot_map = first_map({r.virtual_slot: r.bytes for r in loads.collect()}, shards, slots)
-    placed = place_in_shards(rows, slot_map, loads, ["doc_id", "text_crc32", "size"])
+    found = slot_map(Records(docs.sparkSession, maps), {r.virtual_slot: r.bytes for r in loads.collect()}, shards, slots)
+    placed = place_in_shards(rows, found, loads, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, for what later sessions need too; without that setting, this session's own folder."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)).rstrip("/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors see.
 

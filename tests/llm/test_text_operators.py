@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm import byte_bpe, repeated_lines, repeated_passages, sequence_packing, shards, toxicity, vector_graph, weighted_minhash, winnowing
 from stratum.llm.main_text import main_text
+from stratum.sources.io import Records
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS = [f"word{i}" for i in range(400)]
@@ -43,6 +44,21 @@ def test_repeated_lines(docs):
     assert (7, "", 2, 2) in got and (3, None, 1, 0) in got and (5, " \n\t", 2, 0) in got
 
 
+def test_repeated_lines_equal_a_plain_version(spark):
+    random = np.random.default_rng(3)
+    lines = ["A line of many documents", " a LINE of many documents\t", "short", "", "ÄÖ is not lowered here", "äö is not lowered here", "only once, 1", "x" * 9, "y" * 10]
+    rows = [(int(i), "\n".join(random.choice(lines, random.integers(1, 9)))) for i in range(80)] + [(200, None), (201, "")]
+    split = {i: (t or "").split("\n") for i, t in rows}
+    keys = {i: [re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\n\v\f\r")) for x in own] for i, own in split.items()}
+    holders = {k: sorted(i for i in keys if k in keys[i]) for own in keys.values() for k in own}
+    want = set()
+    for i, own in split.items():
+        kept = [x for x, k in zip(own, keys[i], strict=True) if len(k) < 10 or len(holders[k]) < 2 or holders[k][0] == i]
+        want.add((i, "\n".join(kept), len(own), len(own) - len(kept)))
+    got = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text or "", r.n_lines, r.n_dropped) for r in got} == want
+
+
 def test_repeated_passages(docs):
     split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for _, t in ROWS]
     seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
@@ -68,9 +84,9 @@ def test_packing_covers_every_token_once(docs, ranks):
     assert (packed[packed.piece > 0].length == 64).all()
 
 
-def test_shards_are_even_and_numbered_without_gaps(spark):
+def test_shards_are_even_and_numbered_without_gaps(spark, scratch_dir):
     rows = spark.range(3000).selectExpr("id as doc_id", "repeat('é', cast(id % 90 as int)) as text")
-    placed = shards.shard_documents(rows, 8).toPandas()
+    placed = shards.shard_documents(rows, scratch_dir, 8).toPandas()
     loads = placed.groupby("shard")["size"].sum()
     assert loads.max() - loads.min() < 0.02 * loads.mean()
     assert all(sorted(own.slot) == list(range(len(own))) for _, own in placed.groupby("shard"))
@@ -81,8 +97,21 @@ def test_a_new_shard_takes_slots_and_no_others_move(spark, scratch_dir):
     old = shards.first_map(loads, 4, 64)
     new = shards.rebalanced(old, loads, 5)
     assert {new[s] for s in old if new[s] != old[s]} == {4}
-    shards.write_map(spark, new, scratch_dir, 2)
-    assert shards.read_map(spark, scratch_dir, 2) == new
+    maps = Records(spark, scratch_dir)
+    maps.write({str(s): str(shard) for s, shard in new.items()})
+    assert shards.slot_map(maps, loads, 5, 64) == new
+
+
+def test_grown_data_move_few_slots(spark, scratch_dir):
+    rows = spark.range(4000).selectExpr("id as doc_id", "repeat('x', cast(id % 50 as int)) as text").unionByName(spark.createDataFrame([(None, None), (7, "x")], "doc_id long, text string"))
+    before = shards.shard_documents(rows.where("doc_id < 3000 or doc_id is null"), scratch_dir).collect()
+    after = shards.shard_documents(rows, scratch_dir).collect()
+    old, new = ({r.virtual_slot: r.shard for r in found} for found in (before, after))
+    assert sum(new[s] != shard for s, shard in old.items()) < len(old) / 10
+    held = [[r for r in after if r.shard == s] for s in range(8)]
+    sizes = [sum(r["size"] for r in own) for own in held]
+    assert len(after) == 4002 and max(sizes) - min(sizes) < 0.05 * max(sizes)
+    assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in held)
 
 
 def test_fingerprints_find_shared_passages(docs):
@@ -90,6 +119,17 @@ def test_fingerprints_find_shared_passages(docs):
     rows = winnowing.compare_edits(docs).collect()
     assert len(rows) == len(ROWS)
     assert len({r.fingerprint for r in rows if r.doc_id in (1, 7)}) == 1
+    for r in rows:
+        text = next(t for i, t in ROWS if i == r.doc_id) or ""
+        assert r.positions == winnowing.winnow(text)[0].tolist() and 8 * len(r.positions) == len(r.fingerprint)
+
+
+def test_winnowing_equals_a_search_of_every_window():
+    text = "abracadabra, " * 9 + LONG[:400]
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    hashes = winnowing.rolling(winnowing.mix(points + np.uint64(1)), 5)
+    want = {max(range(i, i + 4), key=lambda j: (-int(hashes[j]), j)) for i in range(len(hashes) - 3)}
+    assert winnowing.winnow(text, 5, 4)[0].tolist() == sorted(want)
 
 
 def test_near_duplicates(spark):
@@ -176,3 +216,20 @@ def test_main_text_is_not_hidden_by_the_names_around_it(around):
 def test_main_text_keeps_what_stands_around_a_long_part(part):
     before, after = LONG[:300].strip(), LONG[300:600].strip()
     assert main_text(f"<body><div><p>{before}</p>{part.format(LONG[:2000].strip())}<p>{after}</p></div>") == "\n".join([before, LONG[:2000].strip(), after])
+
+
+SENTENCE = "A sentence of the article that is long enough to count as text on any page."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><p>{SENTENCE}</p><p class='advert'>Buy this.</p><p class='notice'>Note that.</p></article>",
+        f"<article><p>{SENTENCE}<span class='ad'> Buy <b>this</b></span></p></article><div><p>{SENTENCE} Read on.</p></div>",
+        f"<form><nav>Menu</nav>Search<article><p>{SENTENCE}</p></article><input></form>",
+        f"<div class='{'advert_' * 5000}!'><p>{SENTENCE}</p></div>",
+        f"<div><ul><li class='promo-box'>Buy<p>this</p></li></ul><p>{SENTENCE}</p></div>",
+    ],
+)
+def test_main_text_is_the_article_alone(page):
+    assert main_text(f"<html><body>{page}</body></html>") == SENTENCE
