@@ -537,6 +537,18 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str, sources: Sou
     return I.customer_cohort_retention(src["src_orders"])
 
 
+def daily_order_backlog(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
+    """Orders placed but not yet fully received, day by day."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.daily_order_backlog(src["src_orders"], src["src_lineitem"])
+
+
+def parts_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 2, sources: SourceSet | None = None) -> DataFrame:
+    """Pairs of parts that customers order together, with their lift."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.parts_bought_together(src["src_lineitem"], min_orders)
+
+
 def revenue_forecast(spark: SparkSession, source_dir: str, year: int = 1997, sources: SourceSet | None = None) -> DataFrame:
     """Monthly revenue of a year per customer region, forecast from the orders before it."""
     return I.revenue_forecast(_lazy(spark, source_dir, sources, ["silver_lineitem"])["silver_lineitem"], year)

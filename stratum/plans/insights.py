@@ -1,4 +1,4 @@
-"""Questions of sales and supply teams: late suppliers, stock cover, customer cohorts and next year's revenue."""
+"""Questions of sales and supply teams: late suppliers, stock, open orders, cohorts, baskets and next year's revenue."""
 
 from __future__ import annotations
 
@@ -74,6 +74,54 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"), (F.col("so_far") / F.col("cohort_size")).alias("lifetime_value_per_customer"))
 
 
+def daily_order_backlog(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every day the orders placed but not yet fully received, with their value and the oldest one's date.
+
+    An order is open from its date to the day before its last line arrives. Orders
+    are summed per day first; what follows grows with the calendar alone.
+    """
+    valid = orders.where(F.col("o_orderdate").isNotNull() & (F.col("o_totalprice") > 0)).dropDuplicates(["o_orderkey"])
+    for rule in line_filter():
+        lines = lines.where(rule)
+    received = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.max("l_receiptdate").alias("received"))
+    spans = valid.join(received, "o_orderkey").select(F.col("o_orderdate").alias("placed"), F.greatest("o_orderdate", "received").alias("completed"), F.col("o_totalprice").alias("value"))
+    by_span = spans.groupBy("placed", "completed").agg(F.count("*").alias("orders"), F.sum("value").alias("value"))
+
+    def events(day: str, sign: int) -> DataFrame:
+        counts = [F.when(F.lit(day == own), F.col("orders")).otherwise(0).alias(f"orders_{own}") for own in ("placed", "completed")]
+        return by_span.select(F.col(day).alias("report_date"), *counts, (sign * F.col("value")).alias("value"), F.lit(None).cast("date").alias("oldest"))
+
+    # Of the orders of one day, the last one to arrive decides how long that day stays the oldest.
+    last = by_span.groupBy("placed").agg(F.max("completed").alias("completed")).where(F.col("completed") > F.col("placed"))
+    nothing = [F.lit(0).cast("long").alias(f"orders_{own}") for own in ("placed", "completed")] + [F.lit(0).cast("decimal(15,2)").alias("value")]
+    waiting = last.select(F.explode(F.sequence("placed", F.date_sub("completed", 1))).alias("report_date"), *nothing, F.col("placed").alias("oldest"))
+    calendar = by_span.agg(F.min("placed").alias("first"), F.max("completed").alias("last")).where(F.col("first").isNotNull()).select(
+        F.explode(F.sequence("first", "last")).alias("report_date"), *nothing, F.lit(None).cast("date").alias("oldest"))
+    days = events("placed", 1).unionByName(events("completed", -1)).unionByName(waiting).unionByName(calendar).groupBy("report_date").agg(
+        F.sum("orders_placed").alias("orders_placed"), F.sum("orders_completed").alias("orders_completed"), F.sum("value").alias("value"), F.min("oldest").alias("oldest_order_date"))
+    so_far = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("report_date", "orders_placed", "orders_completed", F.sum(F.col("orders_placed") - F.col("orders_completed")).over(so_far).alias("open_orders"),
+                       F.sum("value").over(so_far).cast("decimal(25,2)").alias("open_value"), "oldest_order_date")
+
+
+def parts_bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of parts that at least ``min_orders`` orders contain, and how much more often than chance.
+
+    An order has a handful of lines, so its pairs are formed within its own row.
+    """
+    for rule in (*line_filter(), F.col("l_partkey").isNotNull()):
+        lines = lines.where(rule)
+    baskets = lines.groupBy("l_orderkey").agg(F.sort_array(F.collect_set("l_partkey")).alias("parts"))
+    orders = baskets.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("orders"))
+    pairs = F.flatten(F.transform("parts", lambda a, i: F.transform(F.slice("parts", i + 2, F.size("parts")), lambda b: F.struct(a.alias("part_key_a"), b.alias("part_key_b")))))
+    found = baskets.select(F.inline(pairs)).groupBy("part_key_a", "part_key_b").agg(F.count("*").alias("orders_together")).where(F.col("orders_together") >= min_orders)
+    for side in ("a", "b"):
+        found = found.join(orders.select(F.col("part").alias(f"part_key_{side}"), F.col("orders").alias(f"orders_{side}")), f"part_key_{side}")
+    everything = baskets.agg(F.count("*")).scalar()
+    lift = F.col("orders_together").cast("double") * everything / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return found.select("part_key_a", "part_key_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def _options(month: Column) -> Column:
     """Several forecasts for a month, numbered from year 0, out of the map ``months`` of earlier ones."""
 

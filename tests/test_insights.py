@@ -70,6 +70,27 @@ def test_cohorts_keep_or_lose_customers(spark):
     ]
 
 
+def test_open_orders_of_each_day(spark):
+    orders = SourceSet(spark, data_dir("odd"))["src_orders"]
+    lines = SourceSet(spark, data_dir("odd"))["src_lineitem"]
+    last = {}
+    for r in lines.where("l_orderkey is not null and l_quantity > 0 and l_extendedprice > 0 and l_shipdate <= l_receiptdate").select("l_orderkey", "l_receiptdate").collect():
+        last[r.l_orderkey] = max(last.get(r.l_orderkey, r.l_receiptdate), r.l_receiptdate)
+    spans = {r.o_orderkey: (r.o_orderdate, max(r.o_orderdate, last[r.o_orderkey]), r.o_totalprice) for r in orders.where("o_orderdate is not null and o_totalprice > 0").collect() if r.o_orderkey in last}
+    got = sorted(I.daily_order_backlog(orders, lines).collect())
+    days = [got[0].report_date + dt.timedelta(i) for i in range(len(got))]
+    assert [r.report_date for r in got] == days and (days[0], days[-1]) == (min(a for a, _, _ in spans.values()), max(b for _, b, _ in spans.values()))
+    for r in got[:: max(1, len(got) // 60)]:
+        held = [x for x in spans.values() if x[0] <= r.report_date < x[1]]
+        assert (r.open_orders, r.open_value, r.oldest_order_date) == (len(held), sum(x[2] for x in held), min((x[0] for x in held), default=None))
+
+
+def test_parts_that_orders_hold_together(spark):
+    rows = [line(1, 1, part=5), line(1, 2, part=3), line(1, 1, part=5, number=2), line(2, 1, part=3), line(2, 1, part=5), line(2, 1, part=9), line(3, 1, part=3), line(4, 1, part=7), line(4, 1, part=5, quantity=0), line(None, 1, part=5)]
+    got = I.parts_bought_together(table(spark, "src_lineitem", rows + rows)).collect()
+    assert list(map(tuple, got)) == [(3, 5, 2, 3, 2, 2 * 4 / 6)]
+
+
 def test_forecasts_beat_last_year_and_ignore_what_comes_later(spark):
     lines = jobs.silver_lineitem(spark, data_dir("odd")).select("order_date", "customer_region", "final_price")
     got = I.revenue_forecast(lines, 1997).collect()
