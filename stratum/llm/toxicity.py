@@ -197,6 +197,8 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> flo
     ranked, signed = logits[order], np.where(toxic[order] == 1, weight[order], -weight[order])
     mistakes = np.append(0, np.cumsum(signed))
     low, high = np.append(ranked[0] - 1, ranked), np.append(ranked, ranked[-1] + 1)
+    # Texts that score the same but for rounding can't be told apart by a threshold.
+    mistakes[high - low < 1e-4] = np.inf
     best = np.flatnonzero(mistakes <= mistakes.min() + 1e-9)
     widest = best[np.argmax((high - low)[best])]
     return float((low[widest] + high[widest]) / 2)
