@@ -173,7 +173,8 @@ def without_repeats(docs: DataFrame, window: int = 35, id: str = "doc_id", text:
     parts = partitions(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     # Rows with one id and one text have the same repeats, so they can share a key.
-    rows = docs.select(F.xxhash64(id, text).alias("key"), F.col(text).alias("text"), F.struct(*(c for c in others if c != text), F.lit(0).alias("none")).alias("row"))
+    carried = [c for c in others if c != text]
+    rows = docs.select(F.xxhash64(id, text).alias("key"), F.col(text).alias("text"), F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carried)), F.lit(0).alias("filler")).alias("row"))
 
     def anchored(words: Words, _: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = _within(words, block)
@@ -203,4 +204,4 @@ def without_repeats(docs: DataFrame, window: int = 35, id: str = "doc_id", text:
                 yield pa.RecordBatch.from_arrays([own.column("row"), own.column("text"), pa.array(np.diff(words.first)), pa.array(np.diff(total[words.first])), kept], names=["row", "text", "n_words", "n_removed", "kept_text"])
 
     done = rows.join(repeated, "key", "left").select("row", "text", "matches").mapInArrow(cut, schema)
-    return done.select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in others), "n_words", "n_removed", "kept_text")
+    return done.select(*(F.col("text").alias(c) if c == text else F.col("row")[f"c{carried.index(c)}"].alias(c) for c in others), "n_words", "n_removed", "kept_text")

@@ -6,8 +6,8 @@ over the words, each filter's largest response over the whole text is kept, and
 a logistic unit turns these into a score. The embeddings start from how often a
 hashed word occurs in toxic and in other texts; the rest starts at random.
 
-What counts as toxic differs by language, so the threshold is set for each
-language on labelled texts that the training left out. The language is guessed
+What counts as toxic differs by language, so each language has a threshold of
+its own, set on labelled texts, most of all on those that the training left out. The language is guessed
 from the text's own words: neither ids, labels, sources nor language tags are
 inputs of a score. A score of ``CUT`` or more means toxic. A null text is an
 empty one, which scores low.
@@ -30,6 +30,8 @@ from stratum.llm.words import chunks, split_words
 CUT = 0.7
 _BUCKETS, _SIZE, _WIDTHS, _FILTERS = 1 << 16, 8, (1, 2, 3), 6
 _PREFIXES = (None, 4, 5, 6)
+#: What a mistake in another language counts when a language's threshold is set. It decides where a language has few labels.
+_ELSEWHERE = 0.2
 
 
 def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -181,13 +183,8 @@ def train(texts: list[str | None], toxic: np.ndarray, languages: list[str | None
 
     everything = np.concatenate([model.logits(*some(p)) if first[p[-1] + 1] > first[p[0]] else np.full(len(p), model.bias) for p in np.array_split(np.arange(len(texts)), max(1, len(texts) // 500))])
     weight = np.where(held, 4.0, 1.0) * stands_for
-    general = _threshold(everything, toxic, weight)
     for i in range(len(names)):
-        own = language == i
-        if toxic[own & held].sum() >= 10:
-            model.thresholds[i] = _threshold(everything[own], toxic[own], weight[own])
-        else:
-            model.thresholds[i] = general
+        model.thresholds[i] = _threshold(everything, toxic, weight * np.where(language == i, 1, _ELSEWHERE))
     return model
 
 

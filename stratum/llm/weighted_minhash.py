@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents by weighted MinHash with darts.
 
 A document is a set of weighted elements, here its runs of five words, each a
-region as wide as its weight. Darts fall on all regions at random, but always
+region as wide as its weight, which is how often the text has the run. Darts fall on all regions at random, but always
 the same darts on the same region. Each dart carries a rank and a coordinate,
 and a signature keeps the earliest dart of each coordinate. Two documents keep
 the same dart with a probability of their weighted Jaccard similarity, and a
@@ -70,18 +70,18 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, coordinates: int =
         slabs *= 2
 
 
-def word_runs(text: str | None, n: int = 5) -> np.ndarray:
-    """Hashes of the different runs of ``n`` words; of all words, if they are fewer."""
+def word_runs(text: str | None, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different runs of ``n`` words, or of all words if they are fewer, and how often the text has each."""
     words = split_words([text]).hashes()
-    return np.unique(rolling(words, min(n, len(words)))) if len(words) else np.empty(0, np.uint64)
+    return np.unique(rolling(words, min(n, len(words))) if len(words) else words, return_counts=True)
 
 
 def signatures(docs: DataFrame, coordinates: int = COORDINATES) -> DataFrame:
     """Per document ``doc_id``, ``node`` (a hash of its text) and ``signature``, two bytes for each coordinate; null if it has no words."""
 
     def one(text: str | None) -> bytes | None:
-        runs = word_runs(text)
-        return (dart_signature(runs, np.ones(len(runs)), coordinates) >> np.uint64(48)).astype("<u2").tobytes() if len(runs) else None
+        runs, counts = word_runs(text)
+        return (dart_signature(runs, counts.astype(np.float64), coordinates) >> np.uint64(48)).astype("<u2").tobytes() if len(runs) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,8 +117,18 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 @F.pandas_udf(BinaryType())
 def _packed_runs(texts: pd.Series) -> pd.Series:
-    """The different runs of words of each text, as sorted hashes of four bytes."""
-    return pd.Series([np.unique((word_runs(t) >> np.uint64(32)).astype("<u4")).tobytes() for t in texts], dtype=object)
+    """The runs of words of each text as sorted hashes of four bytes, each run's first, second and later occurrence under names of their own.
+
+    What two such sets have in common is then the weight that the texts have in common.
+    """
+
+    def one(text: str | None) -> bytes:
+        runs, counts = word_runs(text)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        named = mix(np.repeat(runs, counts) + nth.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        return np.unique((named >> np.uint64(32)).astype("<u4")).tobytes()
+
+    return pd.Series([one(t) for t in texts], dtype=object)
 
 
 @F.pandas_udf(DoubleType())
