@@ -531,6 +531,36 @@ def inventory_cover(spark: SparkSession, source_dir: str, as_of: dt.date = dt.da
     return I.inventory_cover(src["src_partsupp"], src["src_lineitem"], as_of, days)
 
 
+def least_cost_sourcing(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(1998, 12, 31), days: int = 365,
+                        sources: SourceSet | None = None) -> DataFrame:
+    """From which suppliers to buy a year's need of every part at the least cost."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.least_cost_sourcing(src["src_partsupp"], src["src_lineitem"], as_of, days)
+
+
+def late_shipment_prediction(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(1997, 1, 1), sources: SourceSet | None = None) -> DataFrame:
+    """How likely each line ordered since ``cutoff`` is to ship late, judged when it was ordered."""
+    src, _, _ = _setup(spark, source_dir, sources)
+    return I.late_shipment_prediction(src["src_lineitem"], src["src_orders"], cutoff)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str, sources: SourceSet | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Explain each mart's revenue from the raw lines. The line table is stored once, as all five marts read it."""
+    src, run, wh = _setup(spark, source_dir, sources, ctx)
+    silver = lazy_tables(src, run, SILVER_ORDER)
+    lines = wh.write(silver["silver_lineitem"], "reconciliation", "silver_lineitem")
+    silver = silver | {"silver_lineitem": lines}
+    customer, supplier, offers = (silver[f"silver_{t}"] for t in ("customer", "supplier", "partsupp"))
+    marts = {
+        "gold_customer_analytics": G.gold_customer_analytics(customer, silver["silver_orders"], lines, run),
+        "gold_sales_analytics": G.gold_sales_analytics(lines, run),
+        "gold_supplier_performance": G.gold_supplier_performance(supplier, offers, lines, run),
+        "gold_regional_analysis": G.gold_regional_analysis(lines, customer, offers, run),
+        "gold_monthly_kpis": G.gold_monthly_kpis(lines, run),
+    }
+    return M.revenue_reconciliation(src["src_lineitem"], silver, marts)
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str, sources: SourceSet | None = None) -> DataFrame:
     """Retention and lifetime value of customers by the month of their first order."""
     src, _, _ = _setup(spark, source_dir, sources)

@@ -17,6 +17,15 @@ def _valid_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def _in_stock(offers: DataFrame) -> DataFrame:
+    return offers.where((F.col("ps_availqty") >= 0) & (F.col("ps_supplycost") > 0)).dropDuplicates()
+
+
+def _recently_shipped(lines: DataFrame, as_of: dt.date, days: int) -> DataFrame:
+    shipped = F.col("l_shipdate")
+    return _valid_lines(lines).where(F.col("l_partkey").isNotNull() & (shipped > F.date_sub(F.lit(as_of), days)) & (shipped <= F.lit(as_of))).dropDuplicates()
+
+
 def order_delay_attribution(lines: DataFrame) -> DataFrame:
     """How often each supplier alone held up an order that several suppliers shared.
 
@@ -44,9 +53,7 @@ def inventory_cover(offers: DataFrame, lines: DataFrame, as_of: dt.date = dt.dat
     put under each other and summed per pair, which takes one shuffle where an outer
     join takes two. Exact repeated rows count once in both.
     """
-    stock = offers.where((F.col("ps_availqty") >= 0) & (F.col("ps_supplycost") > 0)).dropDuplicates()
-    shipped = F.col("l_shipdate")
-    recent = _valid_lines(lines).where(F.col("l_partkey").isNotNull() & (shipped > F.date_sub(F.lit(as_of), days)) & (shipped <= F.lit(as_of))).dropDuplicates()
+    stock, recent = _in_stock(offers), _recently_shipped(lines, as_of, days)
     both = stock.select(F.col("ps_partkey").alias("part_key"), F.col("ps_suppkey").alias("supplier_key"), F.col("ps_availqty").cast("long").alias("stock"), F.lit(None).cast("decimal(15,2)").alias("units")).unionByName(
         recent.select(F.col("l_partkey").alias("part_key"), F.col("l_suppkey").alias("supplier_key"), F.lit(None).cast("long").alias("stock"), F.col("l_quantity").alias("units")))
     total = both.groupBy("part_key", "supplier_key").agg(F.count("stock").alias("offers"), F.sum("stock").alias("stock"), F.sum("units").alias("units"))
@@ -55,6 +62,47 @@ def inventory_cover(offers: DataFrame, lines: DataFrame, as_of: dt.date = dt.dat
     return total.select("part_key", "supplier_key", (F.col("offers") > 0).alias("has_offer"), quantity.alias("available_quantity"), units.alias("units_shipped"), F.try_divide((quantity * days).cast("double"), units).alias("days_of_cover"))
 
 
+def least_cost_sourcing(offers: DataFrame, lines: DataFrame, as_of: dt.date = dt.date(1998, 12, 31), days: int = 365) -> DataFrame:
+    """From which suppliers to buy again what shipped in the last ``days`` days, at the least cost within their stock.
+
+    A part's cheapest offers come first, each up to its stock. The part's need is
+    itself a last offer without supplier, cost or limit, which takes what no stock
+    covers; so one shuffle on parts does. Exact repeated rows count once.
+    """
+    stock = _in_stock(offers).groupBy(F.col("ps_partkey").alias("part_key"), F.col("ps_suppkey").alias("supplier_key"), F.col("ps_supplycost").alias("supply_cost")).agg(
+        F.sum("ps_availqty").cast("decimal(25,2)").alias("stock"))
+    needs = _recently_shipped(lines, as_of, days).groupBy(F.col("l_partkey").alias("part_key")).agg(F.sum("l_quantity").cast("decimal(25,2)").alias("need"))
+    part = Window.partitionBy("part_key")
+    cheaper = part.orderBy(F.col("supply_cost").asc_nulls_last(), "supplier_key").rowsBetween(Window.unboundedPreceding, -1)
+    options = stock.unionByName(needs, allowMissingColumns=True).select(
+        "part_key", "supplier_key", "supply_cost", "stock", F.max("need").over(part).alias("need"), F.coalesce(F.sum("stock").over(cheaper), F.lit(0)).alias("before")).where("need is not null")
+    left = F.col("need") - F.col("before")
+    # ``least`` passes over the missing limit of the last offer.
+    taken = options.withColumn("units", F.least("stock", left).cast("decimal(25,2)")).where("units > 0")
+    return taken.select("part_key", "supplier_key", "supply_cost", "units", (F.col("units") * F.col("supply_cost")).cast("double").alias("planned_cost"))
+
+
+def late_shipment_prediction(lines: DataFrame, orders: DataFrame, cutoff: dt.date = dt.date(1997, 1, 1)) -> DataFrame:
+    """How likely each line ordered since ``cutoff`` ships after its promised date, beside what happened.
+
+    How long lines take to ship hardly depends on what was promised. So a line is
+    as likely to be late as earlier lines took longer than the days it was promised.
+    Only lines ordered and shipped before ``cutoff`` are learned from. They are
+    counted per number of days first, and all else runs over these few rows.
+    """
+    placed = orders.where("o_orderdate is not null").groupBy(F.col("o_orderkey").alias("l_orderkey")).agg(F.min("o_orderdate").alias("placed"))
+    known = lines.where("l_shipdate is not null and l_commitdate is not null").join(placed, "l_orderkey").select(
+        F.col("l_orderkey").alias("order_key"), F.col("l_linenumber").alias("line_number"), (F.col("l_shipdate") > F.col("l_commitdate")).alias("was_late"),
+        "placed", "l_shipdate", F.datediff("l_shipdate", "placed").alias("took"), F.datediff("l_commitdate", "placed").alias("promised"))
+    past = known.where((F.col("placed") < F.lit(cutoff)) & (F.col("l_shipdate") < F.lit(cutoff))).groupBy(F.col("took").alias("promised")).agg(F.count("*").alias("lines"))
+    new = known.where(F.col("placed") >= F.lit(cutoff))
+    days = past.unionByName(new.select("promised", F.lit(0).cast("long").alias("lines")).distinct()).groupBy("promised").agg(F.sum("lines").alias("lines"))
+    longer = F.coalesce(F.sum("lines").over(Window.orderBy("promised").rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    # Half a line on either side keeps probabilities off 0 and 1, and gives 0.5 without a past.
+    likely = days.select("promised", ((longer + 0.5) / (F.sum("lines").over(Window.partitionBy()) + 1)).cast("double").alias("late_probability"))
+    return new.join(likely, "promised").select("order_key", "line_number", "was_late", "late_probability")
+
+
 def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     """How many customers of each first month keep ordering, and what they are worth by then.
 

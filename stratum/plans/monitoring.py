@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.columns import line_amounts
 from stratum.plans.silver import line_filter
 from stratum.sources.io import ensure_checkpoint_dir
 from stratum.sources.schemas import LINE_COLUMNS, SOURCES
@@ -111,6 +113,47 @@ def lineitem_rejects(bronze_lines: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS, reason.alias("reject_reason")))
 
 
+#: The column of each mart that holds its revenue, tax included.
+MART_REVENUE = {"gold_customer_analytics": "total_revenue", "gold_sales_analytics": "total_revenue_with_tax", "gold_supplier_performance": "total_revenue_generated",
+                "gold_regional_analysis": "net_revenue", "gold_monthly_kpis": "net_revenue"}
+
+
+def revenue_reconciliation(bronze_lines: DataFrame, silver: Mapping[str, DataFrame], marts: Mapping[str, DataFrame]) -> DataFrame:
+    """How each mart's revenue comes about from the raw lines, in one row for each mart.
+
+    From the source's revenue goes what the line filter rejects and what finds no
+    row in the mart: lines of unknown customers or suppliers, or without an order
+    date. Repeated parents add to it in the line table, and joins in the mart.
+    """
+    money = "decimal(38,6)"
+
+    def total(rows: DataFrame, *sums: Column) -> DataFrame:
+        return rows.agg(*(F.coalesce(F.sum(x), F.lit(0)).cast(money).alias(f"s{i}") for i, x in enumerate(sums)))
+
+    def only(rule: Column, amount: Column) -> Column:
+        return F.when(rule, amount)
+
+    kept = reduce(Column.__and__, line_filter())
+    raw = line_amounts("l_extendedprice", "l_discount", "l_tax")["final_price"]
+    source = total(bronze_lines, raw, only(~F.coalesce(kept, F.lit(False)), raw)).toDF("source_revenue", "rejected_revenue")
+    served = silver["silver_orders"].join(silver["silver_customer"].select("customer_key"), "customer_key", "semi").select("order_key", F.lit(True).alias("has_customer")).distinct()
+    supplied = silver["silver_supplier"].select("supplier_key", F.lit(True).alias("has_supplier")).distinct()
+    lines = silver["silver_lineitem"].select("order_key", "supplier_key", "order_date", "final_price").join(served, "order_key", "left").join(supplied, "supplier_key", "left")
+    price = F.col("final_price")
+    parts = {"gold_customer_analytics": "has_customer", "gold_supplier_performance": "has_supplier", "gold_monthly_kpis": "order_date"}
+    stored = total(lines, price, *(only(F.col(c).isNull(), price) for c in parts.values())).toDF("silver", *parts)
+    rows = [total(marts[name], F.col(column)).select(F.lit(name).alias("table_name"), F.col("s0").alias("mart")) for name, column in MART_REVENUE.items()]
+    # Tables of five rows and of one row.
+    every = reduce(DataFrame.unionByName, rows).crossJoin(F.broadcast(source)).crossJoin(F.broadcast(stored))
+    missing = F.create_map(*(x for name in parts for x in (F.lit(name), F.col(name))))[F.col("table_name")]
+    return every.withColumn("left_out_revenue", F.coalesce(missing, F.lit(0)).cast(money)).select(
+        "table_name", "source_revenue", "rejected_revenue",
+        (F.col("silver") - (F.col("source_revenue") - F.col("rejected_revenue"))).cast(money).alias("parent_repeats"),
+        "left_out_revenue",
+        (F.col("mart") - (F.col("silver") - F.col("left_out_revenue"))).cast(money).alias("join_repeats"),
+        F.col("mart").cast("double").alias("mart_revenue"))
+
+
 def customer_concentration(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each customer's revenue, share of its region's revenue and rank within the region.
 

@@ -108,3 +108,47 @@ def test_the_line_table_can_be_read_as_of_any_batch(spark):
         want = apply_changes(lines, changes.where(F.col("batch_id") <= (batch or 0)))
         assert_same_rows(lines_as_of(history, batch).collect(), want.collect())
     assert_same_rows(history.where("is_current").select(*LINE_COLUMNS).collect(), want.collect())
+
+
+def test_needs_are_met_from_the_cheapest_offers(spark):
+    offers = [dict(ps_partkey=1, ps_suppkey=s, ps_availqty=q, ps_supplycost=c and D(c)) for s, q, c in ((1, 5, 9), (2, 4, 3), (3, 4, 3), (4, 100, 20), (5, 100, None), (6, 0, 1))]
+    offers += [dict(ps_partkey=p, ps_suppkey=1, ps_availqty=3, ps_supplycost=D(2)) for p in (2, 3)]
+    rows = [line(1, 8, quantity=10), line(2, 9, quantity=5), line(3, 1, part=2), line(4, 1, part=7), line(5, 1, part=3, ship="1997-06-01")]
+    got = I.least_cost_sourcing(table(spark, "src_partsupp", offers + offers), table(spark, "src_lineitem", rows + rows)).collect()
+    assert set(map(tuple, got)) == {(1, 2, D(3), D(4), 12.0), (1, 3, D(3), D(4), 12.0), (1, 1, D(9), D(5), 45.0), (1, 4, D(20), D(2), 40.0),
+                                    (2, 1, D(2), D(3), 6.0), (2, None, None, D(7), None), (7, None, None, D(10), None)}
+    assert len(got) == 7
+
+
+def test_planned_units_add_up_to_the_shipped_ones(spark):
+    sources = SourceSet(spark, data_dir("odd"))
+    planned = I.least_cost_sourcing(sources["src_partsupp"], sources["src_lineitem"]).groupBy("part_key").agg(F.sum("units").cast("double")).collect()
+    shipped = I.inventory_cover(sources["src_partsupp"], sources["src_lineitem"]).groupBy("part_key").agg(F.sum("units_shipped").alias("units")).where("units > 0").collect()
+    assert sorted(map(tuple, planned)) == sorted(map(tuple, shipped)) != []
+
+
+def test_late_shipments_are_predicted_from_earlier_ones(spark):
+    order = [dict(o_orderkey=k, o_orderdate=day(d)) for k, d in ((1, "1996-01-01"), (2, "1996-12-30"), (3, "1997-02-01"), (4, None))]
+    rows = [line(1, 1, ship=f"1996-01-{d:02}", commit="1996-01-05") for d in (3, 5, 9)] + [line(2, 1, ship="1997-01-02", commit="1997-01-01"), line(4, 1)]
+    new = [line(3, 1, ship="1997-02-04", commit=c, number=n) for n, c in enumerate(("1997-01-30", "1997-02-05", "1997-06-01"), 1)]
+    # Earlier lines took 2, 4 and 8 days; what ships after the turn of the year teaches nothing.
+    got = I.late_shipment_prediction(table(spark, "src_lineitem", rows + new), table(spark, "src_orders", order + order)).collect()
+    assert sorted(map(tuple, got)) == [(3, 1, True, 3.5 / 4), (3, 2, False, 1.5 / 4), (3, 3, False, 0.5 / 4)]
+
+
+def test_late_shipment_predictions_beat_the_usual_share(spark):
+    sources = SourceSet(spark, data_dir("sf0.01"))
+    found = I.late_shipment_prediction(sources["src_lineitem"], sources["src_orders"]).toPandas()
+    late = found.was_late.astype(float)
+    assert ((found.late_probability - late) ** 2).mean() < 0.95 * ((late.mean() - late) ** 2).mean()
+
+
+def test_revenue_of_every_mart_is_explained(spark):
+    rows = {r.table_name: r for r in jobs.revenue_reconciliation(spark, data_dir("odd")).collect()}
+    assert len(rows) == 5
+    for r in rows.values():
+        assert abs(float(r.source_revenue - r.rejected_revenue + r.parent_repeats - r.left_out_revenue + r.join_repeats) - r.mart_revenue) < 1e-3
+        assert min(r.rejected_revenue, r.parent_repeats, r.left_out_revenue, r.join_repeats) >= 0
+    # Sales and months read each line once; suppliers repeat it for each of their offers.
+    assert rows["gold_sales_analytics"].join_repeats == rows["gold_monthly_kpis"].join_repeats == rows["gold_sales_analytics"].left_out_revenue == 0
+    assert rows["gold_supplier_performance"].join_repeats > 0 and rows["gold_monthly_kpis"].left_out_revenue > 0
