@@ -132,7 +132,7 @@ def build_index(rows: DataFrame, k: int, shard_rows: int) -> DataFrame:
     return checkpointed(dealt.groupBy("shard").applyInArrow(build, "shard int, start int, size int, graph binary, vectors binary, ids binary, known binary"))
 
 
-def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int = 16_384, query_rows: int = 2048, beam: int = BEAM) -> DataFrame:
+def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int = 16_384, query_rows: int = 32_768, beam: int = 2 * BEAM) -> DataFrame:
     """For each row that meets ``queries``, the ``k`` nearest other rows: query_id, rank, vec_id, score."""
     rows = embeddings.select("vec_id", "embedding").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     common = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -143,7 +143,7 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int
     def search(queries_: pa.Table, shard: pa.Table) -> pa.Table:
         names, out = queries_["vec_id"].to_numpy(), []
         for row in shard.to_pylist() if len(names) else []:
-            asked = np.array(queries_["embedding"].to_pylist(), np.float32)
+            asked = queries_["embedding"].combine_chunks().flatten().to_numpy().reshape(len(names), -1).astype(np.float32)
             vectors = np.frombuffer(row["vectors"], np.float32).reshape(row["size"], -1)
             graph = np.frombuffer(row["graph"], np.int32).reshape(row["size"], -1)
             ids, known = (np.frombuffer(row[n], t).reshape(row["size"], -1) for n, t in (("ids", np.int64), ("known", bool)))
@@ -159,7 +159,7 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 20, shard_rows: int
         columns = [np.concatenate(x) for x in zip(*out, strict=True)] or [np.empty(0, t) for t in (np.int64, np.int64, np.float64)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
-    # A task holds one shard's graph and one block of queries.
+    # A task holds one shard's graph and one block of queries. Blocks are larger than a graph, so that copies of graphs are the smaller part of what moves.
     chosen = rows.where(queries)
     blocks = max(1, -(-chosen.count() // query_rows))
     asked = chosen.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "embedding", F.explode(F.array(*map(F.lit, shards)).cast("array<int>")).alias("shard"))

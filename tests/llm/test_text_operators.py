@@ -70,6 +70,13 @@ def test_repeated_passages(docs):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_repeated_passages_carry_columns_of_any_name(spark):
+    names = ["none", "filler", "row", "key", "matches", "c0", "a.b"]
+    rows = spark.createDataFrame([(1, LONG, *names), (2, LONG, *names)], ["doc_id", "text", *names])
+    got = repeated_passages.without_repeats(rows).toPandas()
+    assert got[names].to_numpy().tolist() == [names, names] and got.n_removed.tolist() == [400, 400]
+
+
 def test_tokens_equal_those_of_a_known_encoder_and_decode_to_the_text(docs, ranks):
     known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.codec(ranks).ranks, special_tokens={})
     got = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
@@ -175,6 +182,15 @@ def test_near_duplicates_of_a_large_group_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_near_duplicates_weigh_what_a_text_repeats(spark):
+    passage = " ".join(WORDS[:40])
+    texts = [" ".join([passage] * n + WORDS[100:120]) for n in (2, 3, 20, 21)]
+    runs = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    alike = [(a, b) for a in range(4) for b in range(a) if (runs[a] & runs[b]).total() / (runs[a] | runs[b]).total() >= 0.8]
+    got = {r.doc_id: r.class_id for r in weighted_minhash.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert alike == [(3, 2)] and got == {0: 0, 1: 1, 2: 2, 3: 2}
+
+
 def test_nearest_vectors(spark):
     rows = [(i, [float((i * j) % 7 - 3) for j in range(1, 9)]) for i in range(1, 80)]
     odd = [(100, None), (101, [0.0] * 8), (102, [float("nan")] * 8), (103, [None] * 8)]
@@ -184,6 +200,16 @@ def test_nearest_vectors(spark):
     assert [(-r.score, r.vec_id) for r in found] == want
 
 
+def test_nearest_vectors_find_nearly_all_of_a_full_search(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 32)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.vec_id) for r in vector_graph.nearest(rows, F.col("vec_id") % 20 == 0, 10, shard_rows=1000, query_rows=64).collect()}
+    near = vectors[::20].astype(np.float64) @ vectors.T
+    near[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    want = {(i * 20, int(j)) for i, order in enumerate(np.argsort(-near, 1)[:, :10]) for j in order}
+    assert len(got) == 1500 and len(got & want) >= 0.95 * len(want)
+
+
 def test_toxicity_learns_from_held_out_words(spark):
     rows = [(i, f"{WORDS[i % 97]} {'nastyword' if i % 3 == 0 else 'kindword'} {WORDS[i % 89]}", i % 3 == 0) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean").withColumn("toxic", F.col("toxic").cast("int"))
