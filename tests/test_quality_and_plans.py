@@ -68,6 +68,13 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
         assert bad not in text, f"{name} plan has {bad}"
 
 
+@pytest.mark.parametrize("name", ["gold_sales_analytics"])
+def test_distinct_counts_copy_no_measures(spark, name):
+    # Spark plans several distinct counts as one copy of each line, measures included, per count.
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    assert "Expand" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_supplier_offers_never_join_lines(spark):
     t = lazy_tables(SourceSet(spark, data_dir("sf0.001")), RunContext(), ["gold_supplier_performance"])
     from stratum.plans import gold as G
