@@ -68,7 +68,7 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
         assert bad not in text, f"{name} plan has {bad}"
 
 
-@pytest.mark.parametrize("name", ["gold_sales_analytics"])
+@pytest.mark.parametrize("name", ["gold_sales_analytics", "gold_regional_analysis", "gold_monthly_kpis"])
 def test_distinct_counts_copy_no_measures(spark, name):
     # Spark plans several distinct counts as one copy of each line, measures included, per count.
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
