@@ -24,7 +24,7 @@ from stratum.plans import silver as S
 from stratum.plans.bronze import bronze_table
 from stratum.plans.quality import quality_run
 from stratum.plans.warehouse import ALL_TABLES, in_force
-from stratum.sources.io import Buckets, Warehouse, new_version
+from stratum.sources.io import Buckets, Warehouse, changed_rows, new_version
 
 _LINE = ["order_key", "line_number"]
 
@@ -98,9 +98,11 @@ def refresh(wh: Warehouse, changes: DataFrame, ctx: RunContext, max_batches: int
     def store(table: str) -> Buckets:
         return Buckets(spark, own.path("buckets", table), buckets)
 
-    def parts(table: str, key: str, spread: str) -> dict[int, str]:
-        """The table's buckets; one that was built whole is dealt into buckets first."""
-        return store(table).write(old[table], key, spread) if table in record else parts_of(record, table)
+    def changed_parts(table: str, gone: DataFrame, key: list[str], spread: str, came: DataFrame) -> dict[int, str]:
+        """The table's buckets after a change. A table that was built whole is dealt into them in the same write."""
+        if table in record:
+            return store(table).write(changed_rows(old[table], gone, key, came), key[0], spread)
+        return store(table).replace(parts_of(record, table), old[table].schema, gone, key, spread, came)
 
     todo = changes.where(F.col("batch_id").isin([int(b) for b in pending]))
     newer = kept(newer_changes(todo, store("marks").read(parts_of(record, "marks"), MARKS)), "newer")
@@ -111,8 +113,8 @@ def refresh(wh: Warehouse, changes: DataFrame, ctx: RunContext, max_batches: int
     added = changed.where("__new").drop("__new")
 
     lines = {
-        "bronze_lineitem": store("bronze_lineitem").replace(parts("bronze_lineitem", "l_orderkey", "l_partkey"), old["bronze_lineitem"].schema, newer, KEY, "l_partkey", raw),
-        "silver_lineitem": store("silver_lineitem").replace(parts("silver_lineitem", "order_key", "part_key"), old["silver_lineitem"].schema, keys, _LINE, "part_key", added),
+        "bronze_lineitem": changed_parts("bronze_lineitem", newer, KEY, "l_partkey", raw),
+        "silver_lineitem": changed_parts("silver_lineitem", keys, _LINE, "part_key", added),
         "marks": store("marks").replace(parts_of(record, "marks"), MARKS, newer, KEY, "l_orderkey", newer),
     }
     now = store("silver_lineitem").read(lines["silver_lineitem"], old["silver_lineitem"].schema)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from stratum import jobs
 from stratum.context import RunContext
-from stratum.operators.changes import apply_changes
+from stratum.operators.changes import apply_changes, parts_of
 from stratum.plans import catalog
 from stratum.plans import refresh as R
 from stratum.plans import warehouse as W
-from stratum.sources.io import Warehouse
+from stratum.sources.io import Warehouse, complete_versions
 from stratum.sources.schemas import LINE_COLUMNS
 from tests.compare import assert_same_rows
 from tests.fixture import fixture_sources
@@ -48,6 +48,15 @@ def test_refreshed_tables_equal_a_full_rebuild(spark, scratch_dir):
     assert [(r.report_month.isoformat(), r.lines_before, r.lines_after) for r in months] == [("1995-12-01", 2, 2), ("1996-01-01", 0, 1), ("1996-02-01", 1, 1)]
 
 
+def test_the_first_refresh_stores_each_line_table_once(spark):
+    sources = fixture_sources(spark)
+    feed = corrections(spark, sources["src_lineitem"])[0]
+    _, record = jobs.refreshed_warehouse(spark, "unused", sources=sources, changes=feed, ctx=RunContext(scale_label="stored_once_fixture"))
+    for table in ("bronze_lineitem", "silver_lineitem"):
+        folder = next(iter(parts_of(record, table).values())).rsplit("/", 2)[0]
+        assert len(complete_versions(spark, folder)) == 1
+
+
 def test_a_release_waits_for_its_checks(spark):
     sources = fixture_sources(spark)
     ctx = RunContext(scale_label="released_fixture")
