@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stratum.sources.io import SourceSet, Warehouse
+from stratum.sources.io import SHUFFLE_CLEANUP_CONF, SourceSet, Warehouse
 
 
 def test_an_unread_result_survives_a_rebuild(spark, scratch_dir):
@@ -53,3 +54,19 @@ def test_a_large_partition_is_written_by_several_tasks_in_order(spark, scratch_d
         by_file.setdefault(r.file, []).append(r.day)
     assert len(by_file) > 1
     assert all(days == sorted(days) for days in by_file.values())
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark, scratch_dir):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        names = disk.getAllFiles().mkString("\n").splitlines()
+        return {n for n in names if "/shuffle_" in n}
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    Warehouse(spark, "one", scratch_dir).write(spark.range(20000).selectExpr("id % 1000 as k").groupBy("k").count(), "silver", "numbers")
+    end = time.time() + 10
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == setting
