@@ -24,7 +24,7 @@ from stratum.plans import silver as S
 from stratum.plans.bronze import bronze_table
 from stratum.plans.quality import quality_run
 from stratum.plans.warehouse import ALL_TABLES, in_force
-from stratum.sources.io import Buckets, Warehouse, changed_rows, new_version
+from stratum.sources.io import Buckets, Warehouse, changed_rows, new_version, shuffles_removed
 
 _LINE = ["order_key", "line_number"]
 
@@ -92,7 +92,8 @@ def refresh(wh: Warehouse, changes: DataFrame, ctx: RunContext, max_batches: int
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
         path = f"{own.path('changes', name)}/{new_version()}"
-        rows.write.parquet(path)
+        with shuffles_removed(spark):
+            rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 
     def store(table: str) -> Buckets:
