@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum import jobs
 from stratum.context import RunContext
+from stratum.operators.relational import distinct_counts
 from stratum.plans import quality as QS
 from stratum.plans.warehouse import lazy_tables
 from stratum.sources.io import SourceSet
@@ -68,6 +69,16 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
         assert bad not in text, f"{name} plan has {bad}"
 
 
+def test_distinct_counts_spread_the_rows_of_one_file(spark):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id % 2 as side", "id % 7 as a", "id % 5 as b")
+    counts = distinct_counts(rows, ["side"], {"n_a": "a", "n_b": "b"})
+    assert sorted(map(tuple, counts.collect())) == [(0, 7, 5), (1, 7, 5)]
+    # From the scan upwards: the rows are dealt out before their values are gathered.
+    steps = plan_text(counts).split("Range (")[0].splitlines()[::-1]
+    first = next(step for step in steps if "Exchange" in step or "HashAggregate" in step)
+    assert "Exchange hashpartitioning(a" in first
+
+
 @pytest.mark.parametrize("name", ["gold_sales_analytics", "gold_regional_analysis", "gold_monthly_kpis"])
 def test_distinct_counts_copy_no_measures(spark, name):
     # Spark plans several distinct counts as one copy of each line, measures included, per count.
