@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from stratum import jobs
 from stratum.context import RunContext
-from stratum.operators.relational import distinct_counts
+from stratum.operators.relational import distinct_counts, lookup_from_afar, lookup_join
 from stratum.plans import quality as QS
 from stratum.plans.warehouse import lazy_tables
 from stratum.sources.io import SourceSet
@@ -129,3 +131,24 @@ def test_missing_stored_table_triggers_a_build(spark):
     assert not wh.exists("gold", "gold_monthly_kpis")
     out = jobs.warehouse_quality_run(spark, "unused", sources=fixture_sources(spark), ctx=ctx).collect()
     assert len(out) == 158 and wh.exists("gold", "gold_monthly_kpis")
+
+
+def test_lookups_from_afar_shuffle_a_wide_row_once(spark):
+    lines = spark.createDataFrame([(1, 7, "a"), (1, 7, "a"), (1, 8, "b"), (2, None, "c"), (2, 9, "d"), (3, 7, "e")], "order long, part long, remark string")
+    parts = spark.createDataFrame([(7, "x"), (7, "y"), (8, None), (None, "z")], "key long, name string")
+    near = lookup_join(lines, parts, "part", "key", {"found": "name"}, "hit")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        far = lines.repartition("order")
+        for n in (1, 2):
+            far = lookup_from_afar(far, parts, "order", "part", "key", {f"found{n}": "name"}, f"hit{n}")
+        plan = far._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(str, (tuple(r) for r in far.select("order", "part", "remark", "found1", "hit1").distinct().collect())))
+        count = far.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows == sorted(map(str, (tuple(r) for r in near.distinct().collect())))
+    assert count == 2 * 4 + 1 + 1 + 1 + 4
+    # The rows themselves are dealt by their order alone; only their keys travel by more columns.
+    wide = re.findall(r"Exchange [^\n]*\n[^\n]*remark#", plan)
+    assert len(wide) == 1 and "hashpartitioning(order#" in wide[0] and "part#" not in wide[0].split("\n")[0]
