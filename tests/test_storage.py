@@ -56,6 +56,13 @@ def test_a_large_partition_is_written_by_several_tasks_in_order(spark, scratch_d
     assert all(days == sorted(days) for days in by_file.values())
 
 
+def test_a_partitioned_write_shuffles_no_rows(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id % 3 as year", "id as day", "spark_partition_id() as task")
+    stored = Warehouse(spark, "one", scratch_dir).write(rows, "export", "lines", ["year"], ["day"])
+    tasks = stored.selectExpr("input_file_name() as file", "task").distinct().collect()
+    assert len(tasks) == len({r.file for r in tasks}) == 12
+
+
 def test_a_stored_table_leaves_no_shuffle_files(spark, scratch_dir):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
