@@ -152,3 +152,8 @@ def test_lookups_from_afar_shuffle_a_wide_row_once(spark):
     # The rows themselves are dealt by their order alone; only their keys travel by more columns.
     wide = re.findall(r"Exchange [^\n]*\n[^\n]*remark#", plan)
     assert len(wide) == 1 and "hashpartitioning(order#" in wide[0] and "part#" not in wide[0].split("\n")[0]
+
+
+def test_mart_checks_read_lines_stored_once(spark):
+    files = jobs.quality_gold_report(spark, "unused", sources=fixture_sources(spark)).inputFiles()
+    assert any("/checks/silver_lineitem/" in f for f in files)
