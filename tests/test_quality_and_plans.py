@@ -157,3 +157,13 @@ def test_lookups_from_afar_shuffle_a_wide_row_once(spark):
 def test_mart_checks_read_lines_stored_once(spark):
     files = jobs.quality_gold_report(spark, "unused", sources=fixture_sources(spark)).inputFiles()
     assert any("/checks/silver_lineitem/" in f for f in files)
+
+
+def test_marts_shuffle_no_amounts_that_follow_from_others(spark, scratch_dir):
+    from stratum.plans import gold as G
+    from stratum.sources.io import Warehouse
+    t = lazy_tables(fixture_sources(spark), RunContext())
+    lines = Warehouse(spark, "one", scratch_dir).write(t["silver_lineitem"], "silver", "silver_lineitem")
+    for mart in (G.gold_sales_analytics(lines, RunContext()), G.gold_regional_analysis(lines, t["silver_customer"], t["silver_partsupp"], RunContext())):
+        text = plan_text(mart)
+        assert "extended_price" in text and "discount_amount" not in text and "unit_price" not in text.replace("avg_unit_price", "")
