@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stratum.sources.io import SHUFFLE_CLEANUP_CONF, SourceSet, Warehouse
+from stratum.sources import io
+from stratum.sources.io import SHUFFLE_CLEANUP_CONF, SourceSet, Warehouse, enough_partitions
 
 
 def test_an_unread_result_survives_a_rebuild(spark, scratch_dir):
@@ -77,3 +78,15 @@ def test_a_stored_table_leaves_no_shuffle_files(spark, scratch_dir):
         time.sleep(0.1)
     assert not shuffles() - before
     assert spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == setting
+
+
+def test_shuffle_partitions_grow_with_the_input(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(io, "PARTITION_BYTES", 1000)
+    rows = Warehouse(spark, "a b", scratch_dir).write(spark.range(0, 20000, 1, 2), "silver", "numbers")
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with enough_partitions(spark, [rows, spark.range(3)]):
+        tasks = rows.repartition("id")._jdf.queryExecution().optimizedPlan().numPartitions()
+        assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) > 2 * before
+    with enough_partitions(spark, []):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before
