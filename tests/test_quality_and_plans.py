@@ -167,3 +167,9 @@ def test_marts_shuffle_no_amounts_that_follow_from_others(spark, scratch_dir):
     for mart in (G.gold_sales_analytics(lines, RunContext()), G.gold_regional_analysis(lines, t["silver_customer"], t["silver_partsupp"], RunContext())):
         text = plan_text(mart)
         assert "extended_price" in text and "discount_amount" not in text and "unit_price" not in text.replace("avg_unit_price", "")
+
+
+def test_reconciled_lines_are_stored_without_their_texts(spark):
+    files = jobs.revenue_reconciliation(spark, "unused", sources=fixture_sources(spark)).inputFiles()
+    stored = spark.read.parquet(next(f for f in files if "/reconciliation/" in f))
+    assert not {"line_comment", "part_name", "customer_name"} & set(stored.columns)
