@@ -169,6 +169,12 @@ def test_marts_shuffle_no_amounts_that_follow_from_others(spark, scratch_dir):
         assert "extended_price" in text and "discount_amount" not in text and "unit_price" not in text.replace("avg_unit_price", "")
 
 
+@pytest.mark.parametrize(("job", "folder"), [(jobs.gold_regional_analysis, "regional_analysis"), (jobs.gold_supplier_performance_entity_grain, "entity_grain"),
+                                             (jobs.gold_customer_analytics_entity_grain, "entity_grain")])
+def test_marts_of_many_steps_read_stored_rows(spark, job, folder):
+    assert any(f"/{folder}/" in f for f in job(spark, "unused", sources=fixture_sources(spark)).inputFiles())
+
+
 def test_reconciled_lines_are_stored_without_their_texts(spark):
     files = jobs.revenue_reconciliation(spark, "unused", sources=fixture_sources(spark)).inputFiles()
     stored = spark.read.parquet(next(f for f in files if "/reconciliation/" in f))
